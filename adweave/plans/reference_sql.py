@@ -23,9 +23,13 @@ def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
     body = _read(name)
     tokens = set(body.replace("(", " ").replace(")", " ").replace(",", " ").split())
-    if tokens & set(_SHARED_NAMES) and not body.lstrip().upper().startswith("WITH"):
-        return _read(_PREFIX) + body
-    return body
+    if not tokens & set(_SHARED_NAMES):
+        return body
+    stripped = body.lstrip()
+    if stripped.upper().startswith("WITH"):
+        # Continue the shared WITH list with the query's own definitions.
+        return _read(_PREFIX).rstrip() + ",\n" + stripped[len("WITH"):]
+    return _read(_PREFIX) + body
 
 
 def available() -> list[str]:

@@ -1,4 +1,4 @@
-"""Session helpers: time zone and shared work folders."""
+"""Session helpers: time zone, shared work folders and removal of staged data."""
 
 from __future__ import annotations
 
@@ -36,6 +36,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unused folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/adweave-{purpose}-{uuid.uuid4().hex}"
+def new_work_dir(spark: SparkSession, purpose: str, root: str | None = None) -> str:
+    """A fresh, unused folder path under ``root`` or the shared checkpoint folder."""
+    base = (root or checkpoint_root(spark)).rstrip("/")
+    return f"{base}/adweave-{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run.
+
+    Only for paths returned by :func:`new_work_dir`; never call it on a
+    path that came from a caller, a setting or the data.
+    """
+    if "/adweave-" not in path:
+        raise ValueError(f"refusing to remove {path!r}: not a folder made by this job")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
