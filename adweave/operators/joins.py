@@ -8,11 +8,14 @@ streaming state. Every impression row survives: a side with no match
 contributes one row of NULLs. An impression with m matching conversions
 and n matching bids becomes max(1, m) x max(1, n) rows.
 
-Scale notes. Both joins use the one key, so the second join reuses the
-hash partitioning of the first and only the bid side is shuffled for it.
-Impressions with a NULL key or a NULL time can never match; they bypass
-the joins and are appended with NULL right-hand columns, so the NULL key
-(a common hot value) never lands in a single reducer.
+Scale notes. Both joins use the same join-key column, so the second join
+reuses the hash partitioning of the first and only the bid side is
+shuffled for it. Impressions with a NULL key or a NULL time can never
+match. In batch they get a salted key from a disjoint key space (a hash
+of the row), so the NULL key, a common hot value, spreads over all
+reducers instead of landing in one, while the impressions are scanned
+only once. Streams instead route those rows around the joins, so they
+are emitted at once and never held in join state.
 """
 
 from __future__ import annotations
@@ -34,6 +37,10 @@ from adweave.schemas import BID_FIELDS, BID_TS, CONVERSION_TS, IMPRESSION_TS
 JOIN_KEY = "bid_req_id"
 DEFAULT_TOLERANCE = "2 minutes"
 _RIGHT_KEY = "_match_bid_req_id"
+_LEFT_KEY = "_probe_bid_req_id"
+# Prefixes of the join-key space: real auction ids and salts never collide.
+_REAL_PREFIX = "k:"
+_SALT_PREFIX = "s:"
 
 Duration = str | dt.timedelta
 
@@ -46,6 +53,23 @@ def _unmatchable(df: DataFrame, ts: str) -> DataFrame:
     return df.where(F.col(JOIN_KEY).isNull() | F.col(ts).isNull())
 
 
+def _can_match(ts: str):
+    return F.col(JOIN_KEY).isNotNull() & F.col(ts).isNotNull()
+
+
+def _salted_key(df: DataFrame, ts: str) -> DataFrame:
+    """Add the probe key: the real id, or for unmatchable rows a salt.
+
+    The salt hashes only columns the joins and nearly every report read
+    anyway (key, time and user), so it does not defeat column pruning of
+    the scan; microsecond times spread the salted rows across reducers.
+    """
+    salted = [c for c in (JOIN_KEY, ts, "user_id") if c in df.columns]
+    salt = F.concat(F.lit(_SALT_PREFIX), F.xxhash64(*[F.col(c) for c in salted]).cast("string"))
+    key = F.when(_can_match(ts), F.concat(F.lit(_REAL_PREFIX), F.col(JOIN_KEY))).otherwise(salt)
+    return df.withColumn(_LEFT_KEY, key)
+
+
 def _with_null_columns(df: DataFrame, right: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``df`` plus NULL columns typed like ``right[src]``, named per ``columns``."""
     return df.withColumns(
@@ -62,34 +86,67 @@ def time_bounded_join(
     columns: dict[str, str],
     tolerance: Duration = DEFAULT_TOLERANCE,
     lookback: Duration | None = None,
-    split_unmatchable: bool = True,
+    unmatchable: str = "auto",
 ) -> DataFrame:
     """Left outer join of ``left`` to ``right`` on the auction id and time.
 
     ``columns`` maps right-hand column names to output names; only those
     are attached. A right row matches when its key equals the left key
     (neither NULL) and ``within_tolerance(left_ts, right_ts, tolerance,
-    lookback)`` holds. With ``split_unmatchable`` the left rows that cannot
-    match skip the join and are appended with NULLs.
+    lookback)`` holds. ``unmatchable`` says how left rows that cannot
+    match are handled: ``'salt'`` (the batch default) or ``'bypass'``
+    (the stream default).
     """
+    if unmatchable == "auto":
+        unmatchable = "bypass" if left.isStreaming else "salt"
+    out_cols = list(left.columns) + list(columns.values())
+    joined = _join_on_probe_key(
+        _probe(left, left_ts, unmatchable),
+        right,
+        left_ts=left_ts,
+        right_ts=right_ts,
+        columns=columns,
+        tolerance=tolerance,
+        lookback=lookback,
+    ).select(*out_cols)
+    if unmatchable == "salt":
+        return joined
+    rest = _with_null_columns(_unmatchable(left, left_ts), right, columns).select(*out_cols)
+    return joined.unionByName(rest)
+
+
+def _probe(left: DataFrame, left_ts: str, unmatchable: str) -> DataFrame:
+    """The left rows that enter the join, with the probe key added."""
+    if unmatchable == "salt":
+        return _salted_key(left, left_ts)
+    if unmatchable == "bypass":
+        real = F.concat(F.lit(_REAL_PREFIX), F.col(JOIN_KEY))
+        return _matchable(left, left_ts).withColumn(_LEFT_KEY, real)
+    raise ValueError(f"unknown handling of unmatchable rows: {unmatchable!r}")
+
+
+def _join_on_probe_key(
+    probe: DataFrame,
+    right: DataFrame,
+    *,
+    left_ts: str,
+    right_ts: str,
+    columns: dict[str, str],
+    tolerance: Duration,
+    lookback: Duration | None,
+) -> DataFrame:
     rhs = _matchable(right, right_ts).select(
-        F.col(JOIN_KEY).alias(_RIGHT_KEY),
+        F.concat(F.lit(_REAL_PREFIX), F.col(JOIN_KEY)).alias(_RIGHT_KEY),
         *[F.col(src).alias(dst) for src, dst in columns.items() if src != right_ts],
         F.col(right_ts),
     )
-    cond = (F.col(JOIN_KEY) == F.col(_RIGHT_KEY)) & within_tolerance(
+    cond = (F.col(_LEFT_KEY) == F.col(_RIGHT_KEY)) & within_tolerance(
         F.col(left_ts), F.col(right_ts), tolerance, lookback
     )
-    out_cols = list(left.columns) + list(columns.values())
-    probe = _matchable(left, left_ts) if split_unmatchable else left
-    joined = probe.join(rhs, cond, "left")
+    joined = probe.join(rhs, cond, "left").drop(_RIGHT_KEY)
     if right_ts in columns:
         joined = joined.withColumnRenamed(right_ts, columns[right_ts])
-    joined = joined.select(*out_cols)
-    if not split_unmatchable:
-        return joined
-    rest = _with_null_columns(_unmatchable(left, left_ts), right, columns).select(*out_cols)
-    return joined.unionByName(rest)
+    return joined
 
 
 def attribute_conversions(
@@ -157,7 +214,7 @@ def attach_bids(
     lookback: Duration | None = None,
     impression_ts: str = "timestamp",
     bid_ts: str = BID_TS,
-    split_unmatchable: bool = True,
+    unmatchable: str = "auto",
 ) -> DataFrame:
     """Attach the bid requests of each impression's auction.
 
@@ -176,7 +233,7 @@ def attach_bids(
         columns=columns,
         tolerance=tolerance,
         lookback=lookback,
-        split_unmatchable=split_unmatchable,
+        unmatchable=unmatchable,
     )
 
 
@@ -222,32 +279,21 @@ def enrich_impressions(
     conv_cols = {"conversion_type": "conversion_type"}
     bid_cols = {c: c for c in BID_FIELDS}
     bid_cols[BID_TS] = BID_TS
-    matchable = _matchable(impressions, IMPRESSION_TS)
-    with_conv = time_bounded_join(
-        matchable,
-        conversions,
-        left_ts=IMPRESSION_TS,
-        right_ts=CONVERSION_TS,
-        columns=conv_cols,
-        tolerance=tolerance,
-        lookback=lookback,
-        split_unmatchable=False,
-    )
-    with_bids = time_bounded_join(
-        with_conv,
-        bids,
-        left_ts=IMPRESSION_TS,
-        right_ts=BID_TS,
-        columns=bid_cols,
-        tolerance=tolerance,
-        lookback=lookback,
-        split_unmatchable=False,
-    )
+    cols = list(ENRICHED_COLUMNS)
+    streaming = impressions.isStreaming
+    joined = _probe(impressions, IMPRESSION_TS, "bypass" if streaming else "salt")
+    for right, right_ts, columns in ((conversions, CONVERSION_TS, conv_cols), (bids, BID_TS, bid_cols)):
+        joined = _join_on_probe_key(
+            joined, right, left_ts=IMPRESSION_TS, right_ts=right_ts, columns=columns,
+            tolerance=tolerance, lookback=lookback,
+        )
+    joined = joined.select(*cols)
+    if not streaming:
+        return joined
     rest = _unmatchable(impressions, IMPRESSION_TS)
     rest = _with_null_columns(rest, conversions, conv_cols)
     rest = _with_null_columns(rest, bids, bid_cols)
-    cols = list(ENRICHED_COLUMNS)
-    return with_bids.select(*cols).unionByName(rest.select(*cols))
+    return joined.unionByName(rest.select(*cols))
 
 
 def enriched_from_feeds(
