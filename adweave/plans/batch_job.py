@@ -3,12 +3,16 @@
 Steps: read the three feeds, validate them (findings are written, never
 raised), clean and enrich the impressions, then write the six reports.
 
-The enriched relation feeds five reports. Instead of caching it in
-executor memory, the job writes it once as a Parquet table under the
-checkpoint root and reads it back: each report then scans only the
-columns it needs, and a lost executor costs a re-read of files rather
-than a recomputation of both joins. The staged table is removed at the
-end of the run.
+Two staging steps keep the work proportional to one pass over the input.
+Feed files (JSON and CSV) are parsed once into a columnar copy, which
+validation, imputation and the joins then read with column pruning,
+instead of parsing the text up to three times. The enriched relation,
+which feeds five reports, is written once as a Parquet table and read
+back, instead of being recomputed per report or cached in executor
+memory: each report scans only the columns it needs, and a lost executor
+costs a re-read of files rather than a recomputation of both joins. Both
+live in a folder of this run under the checkpoint root and are removed
+when the run ends.
 """
 
 from __future__ import annotations
@@ -68,17 +72,32 @@ REPORT_PARTITIONS = {
 }
 
 
-def validate(feeds: Feeds) -> DataFrame:
+def validate(feeds: Feeds, now: bool = False) -> DataFrame:
     """Findings for the three feeds against their declared schemas."""
     return quality.validate_feeds(
         [
             (feeds.impressions, IMPRESSION_SCHEMA, IMPRESSIONS_FEED),
             (feeds.conversions, CONVERSION_SCHEMA, CONVERSIONS_FEED),
             (feeds.bids, BID_REQUEST_SCHEMA, BID_REQUESTS_FEED),
-        ]
+        ],
+        now=now,
     )
 
 
+def stage_feeds(feeds: Feeds, folder: str) -> Feeds:
+    """Parse each feed once into a Parquet copy under ``folder`` and read the copies."""
+    staged = []
+    for name, df in (
+        ("ad_impressions", feeds.impressions),
+        ("conversions", feeds.conversions),
+        ("bid_requests", feeds.bids),
+    ):
+        path = f"{folder}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        staged.append(df.sparkSession.read.schema(df.schema).parquet(path))
+    return Feeds(*staged)
+
+
 def record_findings(
     feeds: Feeds, findings_path: str, alerts_path: str, fmt: str = DEFAULT_FORMAT
 ) -> bool:
@@ -88,10 +107,10 @@ def record_findings(
     on whatever it finds, and even when the check itself fails.
     """
     try:
-        findings = validate(feeds)
-        write_report(findings, findings_path, mode="overwrite", fmt=fmt)
-        stored = findings.sparkSession.read.format(fmt).load(findings_path)
-        write_report(quality.validation_alerts(stored), alerts_path, mode="overwrite", fmt=fmt)
+        findings = validate(feeds, now=True)
+        write_report(findings.coalesce(1), findings_path, mode="overwrite", fmt=fmt)
+        alerts = quality.validation_alerts(findings)
+        write_report(alerts.coalesce(1), alerts_path, mode="overwrite", fmt=fmt)
         return True
     except Exception as exc:  # advisory step: record and continue
         log.warning("feed validation failed and was skipped: %s", exc)
@@ -135,13 +154,31 @@ def run_batch_reports(
     use_utc(spark)
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
     root = checkpoint_root.rstrip("/")
-    record_findings(
-        feeds,
-        findings_path or f"{root}/validation_findings",
-        alerts_path or f"{root}/validation_alerts",
-        fmt,
-    )
+    run_dir = new_work_dir(spark, "batch-run", root)
+    try:
+        feeds = stage_feeds(feeds, f"{run_dir}/feeds")
+        record_findings(
+            feeds,
+            findings_path or f"{root}/validation_findings",
+            alerts_path or f"{root}/validation_alerts",
+            fmt,
+        )
+        _write_reports(spark, feeds, outputs, f"{run_dir}/enriched", write_mode, fmt, as_of, lookback)
+    finally:
+        remove_own_folder(spark, run_dir)
+    return report_counts(spark, outputs, fmt)
+
 
+def _write_reports(
+    spark: SparkSession,
+    feeds: Feeds,
+    outputs: ReportPaths,
+    staging: str,
+    write_mode: str,
+    fmt: str,
+    as_of: dt.datetime,
+    lookback: str | dt.timedelta | None,
+) -> None:
     clean_bids = cleaning.clean_bid_requests(feeds.bids)
     enriched = joins.enrich_impressions(
         cleaning.clean_impressions(feeds.impressions),
@@ -149,10 +186,8 @@ def run_batch_reports(
         clean_bids,
         lookback=lookback,
     )
-    staging = new_work_dir(spark, "enriched", root)
     enriched.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
-
     tables = {
         "avg_spent": reports.avg_spent(clean_bids, as_of=as_of, ordered=False),
         "user": reports.user_profiles(staged, as_of=as_of),
@@ -161,9 +196,5 @@ def run_batch_reports(
         "website_conversion_rate": reports.website_conversion_rate(staged, as_of=as_of),
         "user_performance": reports.user_performance(staged, as_of=as_of),
     }
-    try:
-        for name, path in outputs.items():
-            write_report(tables[name], path, REPORT_PARTITIONS[name], write_mode, fmt)
-    finally:
-        remove_own_folder(spark, staging)
-    return report_counts(spark, outputs, fmt)
+    for name, path in outputs.items():
+        write_report(tables[name], path, REPORT_PARTITIONS[name], write_mode, fmt)

@@ -45,8 +45,8 @@ def stream_null_profile(stream: DataFrame, feed: str, root: str) -> DataFrame:
 
 def _error_finding(stream: DataFrame, feed: str, exc: Exception) -> DataFrame:
     detail = f"NULL count stream failed: {type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
-    return stream.sparkSession.createDataFrame(
-        [(feed, quality.STREAM_ERROR, None, detail, None)], quality.FINDINGS_SCHEMA
+    return quality.literal_table(
+        stream.sparkSession, [(feed, quality.STREAM_ERROR, None, detail, None)], quality.FINDINGS_SCHEMA
     )
 
 

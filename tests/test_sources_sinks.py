@@ -134,5 +134,5 @@ def test_batch_job_writes_query_results_and_reruns_cleanly(spark, scratch_dir):
     user = spark.read.parquet(outputs.user)
     assert {r.user_age for r in user.collect()} == {20, 21, None}
     assert user.select(F.countDistinct("updated_ts")).first()[0] == 1
-    leftovers = [p for p in os.listdir(f"{scratch_dir}/ck") if p.startswith("adweave-enriched")]
+    leftovers = [p for p in os.listdir(f"{scratch_dir}/ck") if p.startswith("adweave-")]
     assert leftovers == []
