@@ -146,7 +146,7 @@ def run_batch_reports(
 ) -> DataFrame:
     """Validate, enrich and write the six reports; return their row counts.
 
-    ``write_mode='append'`` accumulates runs as the project always has;
+    ``write_mode='append'`` accumulates runs;
     ``'overwrite'`` replaces each table, partitions included, so a rerun
     after a failure leaves exactly one run's rows. All six reports carry
     the same ``updated_ts`` (``as_of``, default: now).

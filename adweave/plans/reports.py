@@ -1,9 +1,10 @@
 """The six report tables and their exact and ranked variants.
 
-Reports R3 to R6 read the enriched impression relation and bucket it by
+The funnel, campaign, website and user-performance reports read the
+enriched impression relation and bucket it by
 the ten-minute window of the **bid** time, so impressions without a
 matching bid appear only in the user profiles. Counts of "impressions"
-follow the project's definitions: distinct users, not rows.
+count distinct users, not rows.
 """
 
 from __future__ import annotations

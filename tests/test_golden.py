@@ -1,4 +1,4 @@
-"""A 20-auction fixture shaped like the project's sample feeds reproduces its batch counts.
+"""A 20-auction fixture with known shape gives known report counts.
 
 Every id, user, site and time here is made up for the test.
 """
