@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from adweave.schemas import (
     IMPRESSIONS_FEED,
 )
 from adweave.session import new_work_dir, remove_own_folder, use_utc
-from adweave.sinks.writers import DEFAULT_FORMAT, write_report
+from adweave.sinks.writers import DEFAULT_FORMAT, write_report, write_report_counted
 from adweave.sources.feeds import Feeds
 
 log = logging.getLogger(__name__)
@@ -163,9 +164,15 @@ def run_batch_reports(
             alerts_path or f"{root}/validation_alerts",
             fmt,
         )
-        _write_reports(spark, feeds, outputs, f"{run_dir}/enriched", write_mode, fmt, as_of, lookback)
+        written = _write_reports(
+            spark, feeds, outputs, f"{run_dir}/enriched", write_mode, fmt, as_of, lookback
+        )
     finally:
         remove_own_folder(spark, run_dir)
+    if write_mode == "overwrite":
+        # Each table now holds exactly the rows this run wrote.
+        rows = [(name, written[name]) for name, _ in outputs.items()]
+        return quality.literal_table(spark, rows, REPORT_COUNTS_SCHEMA)
     return report_counts(spark, outputs, fmt)
 
 
@@ -178,7 +185,7 @@ def _write_reports(
     fmt: str,
     as_of: dt.datetime,
     lookback: str | dt.timedelta | None,
-) -> None:
+) -> dict[str, int]:
     clean_bids = cleaning.clean_bid_requests(feeds.bids)
     enriched = joins.enrich_impressions(
         cleaning.clean_impressions(feeds.impressions),
@@ -196,5 +203,15 @@ def _write_reports(
         "website_conversion_rate": reports.website_conversion_rate(staged, as_of=as_of),
         "user_performance": reports.user_performance(staged, as_of=as_of),
     }
-    for name, path in outputs.items():
-        write_report(tables[name], path, REPORT_PARTITIONS[name], write_mode, fmt)
+    # The six writes are independent jobs: submitting them together lets the
+    # small ones run beside the largest instead of after it. Each table is
+    # written whole or fails on its own; a failure does not undo the others.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {
+            name: pool.submit(
+                write_report_counted, tables[name], path, REPORT_PARTITIONS[name], write_mode, fmt
+            )
+            for name, path in outputs.items()
+        }
+        wait(list(futures.values()))
+    return {name: future.result() for name, future in futures.items()}

@@ -15,7 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 DEFAULT_FORMAT = "parquet"
@@ -58,6 +61,33 @@ def write_report(
         write_table(df, path, mode, fmt)
 
 
+def write_report_counted(
+    df: DataFrame,
+    path: str,
+    partition_column: str | None = None,
+    mode: str = "append",
+    fmt: str = DEFAULT_FORMAT,
+) -> int:
+    """Write a report and return the number of rows written.
+
+    The rows are counted as they are written (an observed metric in the
+    final write stage, so a retried task is not counted twice), with no
+    second pass over the data.
+    """
+    _check_mode(mode)
+    observation = Observation(f"rows_written_{uuid.uuid4().hex}")
+    if partition_column:
+        staged = df.hint("rebalance", partition_column)
+    else:
+        staged = df
+    counted = staged.observe(observation, F.count(F.lit(1)).alias("rows"))
+    writer = counted.write.format(fmt).mode(mode)
+    if partition_column:
+        writer = writer.partitionBy(partition_column)
+    writer.save(path)
+    return int(observation.get["rows"])
+
+
 def stream_write_append(
     df: DataFrame,
     path: str,
