@@ -25,10 +25,15 @@ def reference_sql(name: str) -> str:
     tokens = set(body.replace("(", " ").replace(")", " ").replace(",", " ").split())
     if not tokens & set(_SHARED_NAMES):
         return body
-    stripped = body.lstrip()
+    lines = body.splitlines()
+    comments = []
+    while lines and (not lines[0].strip() or lines[0].lstrip().startswith("--")):
+        comments.append(lines.pop(0))
+    stripped = "\n".join(lines).lstrip()
     if stripped.upper().startswith("WITH"):
         # Continue the shared WITH list with the query's own definitions.
-        return _read(_PREFIX).rstrip() + ",\n" + stripped[len("WITH"):]
+        head = "\n".join(comments)
+        return head + "\n" + _read(_PREFIX).rstrip() + ",\n" + stripped[len("WITH"):]
     return _read(_PREFIX) + body
 
 

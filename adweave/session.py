@@ -42,6 +42,18 @@ def new_work_dir(spark: SparkSession, purpose: str, root: str | None = None) ->
     return f"{base}/adweave-{purpose}-{uuid.uuid4().hex}"
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run.
 
@@ -50,7 +62,5 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """
     if "/adweave-" not in path:
         raise ValueError(f"refusing to remove {path!r}: not a folder made by this job")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
