@@ -31,6 +31,7 @@ def run_report_job(
     fmt: str = DEFAULT_FORMAT,
     lookback: str | dt.timedelta | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame | dict[str, StreamingQuery]:
     """Run the report job.
 
@@ -58,4 +59,5 @@ def run_report_job(
         lookback=lookback or DEFAULT_STREAM_LOOKBACK,
         fmt=fmt,
         trigger=trigger,
+        state_partitions=state_partitions,
     )

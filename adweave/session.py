@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,24 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         raise ValueError(f"refusing to remove {path!r}: not a folder made by this job")
     fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Use ``n`` shuffle partitions inside the block, then restore the setting.
+
+    A stateful stream fixes its number of state partitions from this
+    setting when it first starts and keeps it in its checkpoint, so the
+    value only needs to hold while queries are started. ``None`` leaves the
+    setting alone.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adweave.plans import reports
 from adweave.plans.batch_job import REPORT_PARTITIONS, ReportPaths
 from adweave.sinks.writers import DEFAULT_FORMAT, stream_write_append, stream_write_complete
+from adweave.session import shuffle_partitions
 from adweave.sources.feeds import Feeds
 from adweave.streaming.enrich import stream_clean_bids, stream_enrich_impressions
 from adweave.streaming.imputation import snapshot_fill_value
@@ -63,29 +64,34 @@ def start_streaming_reports(
     fmt: str = DEFAULT_FORMAT,
     trigger: dict | None = None,
     fill_value: float | None | str = "snapshot",
+    state_partitions: int | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the six report queries; return their handles by table name.
 
     ``fill_value='snapshot'`` takes the bid-price fill value once from the
     bids available at first start (kept under ``checkpoint_root``).
-    Checkpoints live at ``checkpoint_root/<report>``.
+    Checkpoints live at ``checkpoint_root/<report>``. ``state_partitions``
+    sets the number of state partitions of queries started for the first
+    time (restarts keep the number in their checkpoint); size it to the
+    state the joins and windows hold, not to the session's batch setting.
     """
     root = checkpoint_root.rstrip("/")
     if fill_value == "snapshot":
         fill_value = snapshot_fill_value(feeds.bids, f"{root}/imputation")
     streams = report_streams(feeds, fill_value=fill_value, lookback=lookback)
     queries = {}
-    for name, path in outputs.items():
-        checkpoint = f"{root}/{name}"
-        partition = REPORT_PARTITIONS[name]
-        if name == "avg_spent":
-            queries[name] = stream_write_complete(
-                streams[name], path, checkpoint, partition, fmt, trigger=trigger
-            )
-        else:
-            queries[name] = stream_write_append(
-                streams[name], path, checkpoint, partition, fmt, trigger=trigger
-            )
+    with shuffle_partitions(feeds.bids.sparkSession, state_partitions):
+        for name, path in outputs.items():
+            checkpoint = f"{root}/{name}"
+            partition = REPORT_PARTITIONS[name]
+            if name == "avg_spent":
+                queries[name] = stream_write_complete(
+                    streams[name], path, checkpoint, partition, fmt, trigger=trigger
+                )
+            else:
+                queries[name] = stream_write_append(
+                    streams[name], path, checkpoint, partition, fmt, trigger=trigger
+                )
     return queries
 
 
