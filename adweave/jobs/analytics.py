@@ -41,3 +41,8 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.report_reconciliation(enriched(spark, tables_dir))
 
 
+
+
+def bid_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = _feeds(spark, tables_dir)
+    return analytics.bid_win_rate(f.bids, f.impressions)

@@ -151,3 +151,33 @@ def report_reconciliation(enriched: DataFrame) -> DataFrame:
         & (F.col("website_conversions") == F.col("user_conversions"))
     )
     return df.withColumn("agree", agree)
+
+
+def bid_win_rate(bids: DataFrame, impressions: DataFrame, bid_ts: str = "event_timestamp") -> DataFrame:
+    """Auctions bid, auctions won and the win rate per UTC day and campaign of the bid.
+
+    An auction (a non-NULL ``bid_req_id`` with a bid time) is won when any
+    impression names it. Retried auctions count once per group. The won
+    ids are deduplicated (map-side first) and attached with a left join,
+    so each bid is flagged without collecting anything. Auctions are then
+    reduced to one row per (day, campaign, auction) and counted, two plain
+    aggregates with map-side combining, so the counts are exact.
+    """
+    won = (
+        impressions.where(F.col(JOIN_KEY).isNotNull())
+        .select(F.col(JOIN_KEY).alias("_won_key"))
+        .distinct()
+        .withColumn("_won", F.lit(True))
+    )
+    auctions = bids.where(F.col(JOIN_KEY).isNotNull() & F.col(bid_ts).isNotNull()).select(
+        F.to_date(F.col(bid_ts)).alias("day"), "ad_campaign_id", JOIN_KEY
+    )
+    flagged = auctions.join(won, F.col(JOIN_KEY) == F.col("_won_key"), "left")
+    per_auction = flagged.groupBy("day", "ad_campaign_id", JOIN_KEY).agg(
+        F.max(F.coalesce(F.col("_won"), F.lit(False))).alias("_won")
+    )
+    df = per_auction.groupBy("day", "ad_campaign_id").agg(
+        F.count(F.lit(1)).alias("auctions"),
+        F.count_if(F.col("_won")).alias("won_auctions"),
+    )
+    return df.withColumn("win_rate", rounded_ratio(F.col("won_auctions"), F.col("auctions")))
