@@ -12,8 +12,7 @@ from adweave.operators.aggregates import (
     distinct_users,
     tumbling_aggregate,
 )
-from adweave.operators.joins import DEFAULT_TOLERANCE, JOIN_KEY, Duration
-from adweave.functions.scalar import within_tolerance
+from adweave.operators.joins import DEFAULT_TOLERANCE, JOIN_KEY, Duration, attach_bids
 from adweave.plans import reports
 from adweave.schemas import BID_TS, IMPRESSION_TS
 
@@ -47,9 +46,12 @@ def attribution_coverage(
     ``impression_rows`` counts impressions; ``enriched_rows``,
     ``converted_rows`` and ``with_bid_rows`` count enriched rows;
     ``unmatched_bid_impressions`` counts impressions with no bid under the
-    time condition (a left anti join, so each counts once however many
-    conversions it has). Those are kept by the user profiles but fall out
-    of the windowed reports. A NULL impression time forms the NULL day.
+    time condition. Those are kept by the user profiles but fall out of
+    the windowed reports. They are counted on the impression-to-bid join
+    alone, where each unmatched impression is exactly one row with no bid
+    time however many conversions it has; that join shuffles the same
+    columns as the enrichment, so Spark reuses its shuffles. A NULL
+    impression time forms the NULL day.
     """
     day = F.to_date(F.col(IMPRESSION_TS)).alias("day")
     impressions = clean_impressions.groupBy(day).agg(F.count(F.lit(1)).alias("impression_rows"))
@@ -58,14 +60,14 @@ def attribution_coverage(
         F.count("conversion_type").alias("converted_rows"),
         F.count(BID_TS).alias("with_bid_rows"),
     )
-    bids = clean_bids.where(F.col(JOIN_KEY).isNotNull() & F.col(BID_TS).isNotNull()).select(
-        F.col(JOIN_KEY).alias("_bid_key"), F.col(BID_TS)
+    with_bids = attach_bids(
+        clean_impressions, clean_bids, tolerance=tolerance, lookback=lookback, impression_ts=IMPRESSION_TS
     )
-    cond = (F.col(JOIN_KEY) == F.col("_bid_key")) & within_tolerance(
-        F.col(IMPRESSION_TS), F.col(BID_TS), tolerance, lookback
+    unmatched = (
+        with_bids.where(F.col(BID_TS).isNull())
+        .groupBy(day)
+        .agg(F.count(F.lit(1)).alias("unmatched_bid_impressions"))
     )
-    no_bid = clean_impressions.select(JOIN_KEY, IMPRESSION_TS).join(bids, cond, "left_anti")
-    unmatched = no_bid.groupBy(day).agg(F.count(F.lit(1)).alias("unmatched_bid_impressions"))
     measures = [
         "impression_rows",
         "enriched_rows",
