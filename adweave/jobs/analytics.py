@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adweave.jobs.core import _feeds, enriched
+from adweave.jobs.core import enriched, feed_tables
 from adweave.operators import cleaning
 from adweave.plans import analytics
 
 
 def attribution_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _feeds(spark, tables_dir)
+    f = feed_tables(spark, tables_dir)
     imps = cleaning.clean_impressions(f.impressions)
     bids = cleaning.clean_bid_requests(f.bids)
     joined = enriched(spark, tables_dir)
@@ -26,11 +26,11 @@ def hourly_conversion_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def spend_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.spend_by_device(cleaning.clean_bid_requests(_feeds(spark, tables_dir).bids))
+    return analytics.spend_by_device(cleaning.clean_bid_requests(feed_tables(spark, tables_dir).bids))
 
 
 def approx_daily_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_daily_reach(_feeds(spark, tables_dir).impressions)
+    return analytics.approx_daily_reach(feed_tables(spark, tables_dir).impressions)
 
 
 def campaign_ctr_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,5 +44,5 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bid_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _feeds(spark, tables_dir)
+    f = feed_tables(spark, tables_dir)
     return analytics.bid_win_rate(f.bids, f.impressions)

@@ -16,30 +16,31 @@ from adweave.sources.feeds import Feeds, read_feed_tables
 DEFAULT_LOOKBACK = "1 hour"
 
 
-def _feeds(spark: SparkSession, tables_dir: str) -> Feeds:
+def feed_tables(spark: SparkSession, tables_dir: str) -> Feeds:
+    """The three feed tables of ``tables_dir``, in a UTC session."""
     use_utc(spark)
     return read_feed_tables(spark, tables_dir)
 
 
 def enriched(spark: SparkSession, tables_dir: str, lookback: str | dt.timedelta | None = None) -> DataFrame:
-    f = _feeds(spark, tables_dir)
+    f = feed_tables(spark, tables_dir)
     return joins.enriched_from_feeds(f.impressions, f.conversions, f.bids, lookback=lookback)
 
 
 def clean_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_impressions(_feeds(spark, tables_dir).impressions)
+    return cleaning.clean_impressions(feed_tables(spark, tables_dir).impressions)
 
 
 def clean_bid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_bid_requests(_feeds(spark, tables_dir).bids)
+    return cleaning.clean_bid_requests(feed_tables(spark, tables_dir).bids)
 
 
 def clean_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_conversions(_feeds(spark, tables_dir).conversions)
+    return cleaning.clean_conversions(feed_tables(spark, tables_dir).conversions)
 
 
 def bid_price_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.price_stats(_feeds(spark, tables_dir).bids)
+    return cleaning.price_stats(feed_tables(spark, tables_dir).bids)
 
 
 def enriched_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,33 +52,33 @@ def converted_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attribute_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _feeds(spark, tables_dir)
+    f = feed_tables(spark, tables_dir)
     return joins.attribute_conversions(f.impressions, f.conversions)
 
 
 def bounded_attribution(
     spark: SparkSession, tables_dir: str, lookback: str = DEFAULT_LOOKBACK
 ) -> DataFrame:
-    f = _feeds(spark, tables_dir)
+    f = feed_tables(spark, tables_dir)
     return joins.attribute_conversions(f.impressions, f.conversions, lookback=lookback)
 
 
 def forward_attribution(spark: SparkSession, tables_dir: str, horizon: str = "24 hours") -> DataFrame:
-    f = _feeds(spark, tables_dir)
+    f = feed_tables(spark, tables_dir)
     return joins.forward_attribution(f.impressions, f.conversions, horizon)
 
 
 def attach_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _feeds(spark, tables_dir)
+    f = feed_tables(spark, tables_dir)
     return joins.attach_bids(f.impressions, cleaning.clean_bid_requests(f.bids))
 
 
 def avg_spent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.avg_spent(cleaning.clean_bid_requests(_feeds(spark, tables_dir).bids))
+    return reports.avg_spent(cleaning.clean_bid_requests(feed_tables(spark, tables_dir).bids))
 
 
 def top_spenders(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    return reports.top_spenders(cleaning.clean_bid_requests(_feeds(spark, tables_dir).bids), k)
+    return reports.top_spenders(cleaning.clean_bid_requests(feed_tables(spark, tables_dir).bids), k)
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

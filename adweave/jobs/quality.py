@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adweave.jobs.core import _feeds
+from adweave.jobs.core import feed_tables
 from adweave.operators import quality
 from adweave.schemas import (
     BID_REQUEST_SCHEMA,
@@ -27,12 +27,12 @@ def feed_checks(f: Feeds) -> list[tuple[DataFrame, object, str]]:
 
 
 def feed_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts = [quality.null_profile(df, feed) for df, _, feed in feed_checks(_feeds(spark, tables_dir))]
+    parts = [quality.null_profile(df, feed) for df, _, feed in feed_checks(feed_tables(spark, tables_dir))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def feed_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validate_feeds(feed_checks(_feeds(spark, tables_dir)))
+    return quality.validate_feeds(feed_checks(feed_tables(spark, tables_dir)))
 
 
 def validation_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
