@@ -144,9 +144,13 @@ def run_batch_reports(
     alerts_path: str | None = None,
     as_of: dt.datetime | None = None,
     lookback: str | dt.timedelta | None = None,
+    stage_input: bool = True,
 ) -> DataFrame:
     """Validate, enrich and write the six reports; return their row counts.
 
+    ``stage_input`` parses text feeds once into a columnar copy; pass
+    False when the feeds are already columnar tables.
+
     ``write_mode='append'`` accumulates runs;
     ``'overwrite'`` replaces each table, partitions included, so a rerun
     after a failure leaves exactly one run's rows. All six reports carry
@@ -157,7 +161,8 @@ def run_batch_reports(
     root = checkpoint_root.rstrip("/")
     run_dir = new_work_dir(spark, "batch-run", root)
     try:
-        feeds = stage_feeds(feeds, f"{run_dir}/feeds")
+        if stage_input:
+            feeds = stage_feeds(feeds, f"{run_dir}/feeds")
         record_findings(
             feeds,
             findings_path or f"{root}/validation_findings",

@@ -32,6 +32,7 @@ def run_report_job(
     lookback: str | dt.timedelta | None = None,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    json_arrays: bool = True,
 ) -> DataFrame | dict[str, StreamingQuery]:
     """Run the report job.
 
@@ -40,8 +41,11 @@ def run_report_job(
     queries with stable checkpoints under ``checkpoint_root`` and returns
     their handles; stream joins need a finite ``lookback`` (one hour by
     default). Any other mode raises ``ValueError`` before reading.
+    ``json_arrays=False`` reads impressions as JSON Lines.
     """
-    feeds = ingest_feeds(spark, impressions_path, conversions_path, bid_requests_path, mode)
+    feeds = ingest_feeds(
+        spark, impressions_path, conversions_path, bid_requests_path, mode, json_arrays
+    )
     if mode == "batch":
         return run_batch_reports(
             spark,

@@ -115,23 +115,25 @@ def ingest_feeds(
     conversions_path: str,
     bid_requests_path: str,
     mode: str = "batch",
+    json_arrays: bool = True,
 ) -> Feeds:
     """The three feeds from their files, bounded (``'batch'``) or as streams (``'streaming'``).
 
-    Impressions are multi-line JSON arrays; conversions and bid requests
-    are CSV with a header. Any other mode, including another case, raises
-    ``ValueError`` before any file is touched.
+    Impressions are multi-line JSON arrays (``json_arrays=False`` reads
+    JSON Lines instead, which Spark can split across tasks); conversions
+    and bid requests are CSV with a header. Any other mode, including
+    another case, raises ``ValueError`` before any file is touched.
     """
     if mode not in MODES:
         raise ValueError(f"invalid mode {mode!r}: use 'batch' or 'streaming'")
     if mode == "batch":
         return Feeds(
-            impressions=scan_json(spark, impressions_path, IMPRESSION_SCHEMA),
+            impressions=scan_json(spark, impressions_path, IMPRESSION_SCHEMA, json_arrays),
             conversions=scan_csv(spark, conversions_path, CONVERSION_SCHEMA),
             bids=scan_csv(spark, bid_requests_path, BID_REQUEST_SCHEMA),
         )
     return Feeds(
-        impressions=stream_json(spark, impressions_path, IMPRESSION_SCHEMA),
+        impressions=stream_json(spark, impressions_path, IMPRESSION_SCHEMA, json_arrays),
         conversions=stream_csv(spark, conversions_path, CONVERSION_SCHEMA),
         bids=stream_csv(spark, bid_requests_path, BID_REQUEST_SCHEMA),
     )

@@ -111,9 +111,8 @@ def _batch_inputs(spark, scratch_dir):
 
 def test_batch_job_writes_query_results_and_reruns_cleanly(spark, scratch_dir):
     imps, convs, bids, outputs = _batch_inputs(spark, scratch_dir)
-    feeds = ingest_feeds(spark, f"{scratch_dir}/src/imp", f"{scratch_dir}/src/conv", f"{scratch_dir}/src/bids")
-    feeds = type(feeds)(
-        spark.read.schema(IMPRESSION_SCHEMA).json(f"{scratch_dir}/src/imp"), feeds.conversions, feeds.bids
+    feeds = ingest_feeds(
+        spark, f"{scratch_dir}/src/imp", f"{scratch_dir}/src/conv", f"{scratch_dir}/src/bids", json_arrays=False
     )
     as_of = dt.datetime(2025, 3, 17, tzinfo=dt.timezone.utc)
     counts = {r.report: r.rows for r in run_batch_reports(
