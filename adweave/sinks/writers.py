@@ -101,7 +101,12 @@ def stream_write_append(
 
     Restarting with the same ``checkpoint`` resumes where the last run
     committed, so no input file is read twice and no row is written twice.
+    A partitioned stream is first hash-partitioned by the partition column,
+    so each trigger writes one file per partition value instead of one per
+    task and value (adaptive rebalancing is not available in streams).
     """
+    if partition_column:
+        df = df.repartition(partition_column)
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_column:
         writer = writer.partitionBy(partition_column)
