@@ -46,3 +46,8 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bid_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = feed_tables(spark, tables_dir)
     return analytics.bid_win_rate(f.bids, f.impressions)
+
+
+def conversion_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = feed_tables(spark, tables_dir)
+    return analytics.conversion_lag_profile(f.impressions, f.conversions)

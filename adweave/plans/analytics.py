@@ -183,3 +183,27 @@ def bid_win_rate(bids: DataFrame, impressions: DataFrame, bid_ts: str = "event_t
         F.count_if(F.col("_won")).alias("won_auctions"),
     )
     return df.withColumn("win_rate", rounded_ratio(F.col("won_auctions"), F.col("auctions")))
+
+
+def conversion_lag_profile(impressions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """How far conversions on an auction fall from its impression, per whole minute.
+
+    Pairs an impression with each conversion that has a type and names the
+    same auction (both with times), and counts pairs per ``lag_minute`` =
+    floor((conversion time - impression time) / 60 s); negative when the
+    conversion came first. This is the evidence for choosing the
+    attribution tolerance and lookback. Pairs exist only within one
+    auction, an equi-join on the auction id; NULL keys never pair.
+    """
+    imps = impressions.where(F.col(JOIN_KEY).isNotNull() & F.col("timestamp").isNotNull()).select(
+        JOIN_KEY, F.col("timestamp").alias("_imp_ts")
+    )
+    convs = conversions.where(
+        F.col(JOIN_KEY).isNotNull()
+        & F.col("event_timestamp").isNotNull()
+        & F.col("conversion_type").isNotNull()
+    ).select(F.col(JOIN_KEY).alias("_conv_key"), F.col("event_timestamp").alias("_conv_ts"))
+    pairs = imps.join(convs, F.col(JOIN_KEY) == F.col("_conv_key"), "inner")
+    lag_us = F.unix_micros(F.col("_conv_ts")) - F.unix_micros(F.col("_imp_ts"))
+    minute = F.floor(lag_us / F.lit(60_000_000)).cast("long").alias("lag_minute")
+    return pairs.groupBy(minute).agg(F.count(F.lit(1)).alias("pairs"))
