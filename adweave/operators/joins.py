@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.scalar import within_tolerance
@@ -45,16 +45,17 @@ _SALT_PREFIX = "s:"
 Duration = str | dt.timedelta
 
 
-def _matchable(df: DataFrame, ts: str) -> DataFrame:
-    return df.where(F.col(JOIN_KEY).isNotNull() & F.col(ts).isNotNull())
+def _can_match(ts: str) -> Column:
+    """Rows with a key and a time; only those can ever match."""
+    return F.col(JOIN_KEY).isNotNull() & F.col(ts).isNotNull()
 
 
-def _unmatchable(df: DataFrame, ts: str) -> DataFrame:
-    return df.where(F.col(JOIN_KEY).isNull() | F.col(ts).isNull())
+def _matchable(df: DataFrame, ts: str) -> DataFrame:
+    return df.where(_can_match(ts))
 
 
-def _can_match(ts: str):
-    return F.col(JOIN_KEY).isNotNull() & F.col(ts).isNotNull()
+def _unmatchable(df: DataFrame, ts: str) -> DataFrame:
+    return df.where(~_can_match(ts))
 
 
 def _salted_key(df: DataFrame, ts: str) -> DataFrame:
@@ -272,9 +273,10 @@ def enrich_impressions(
     Inputs are cleaned feeds: ``clean_impressions``, ``clean_conversions``
     and ``clean_bid_requests``. Each impression row is joined to its
     conversions, then the result to its bids, both under the same time
-    condition relative to the impression time. Unmatchable impressions
-    (NULL key or time) bypass both joins at once. Returns the 25 columns of
-    ``ENRICHED_COLUMNS``.
+    condition relative to the impression time, on one probe key so the
+    second join reuses the first join's partitioning. Unmatchable
+    impressions (NULL key or time) carry a salted key in batch and bypass
+    both joins in streams. Returns the 25 columns of ``ENRICHED_COLUMNS``.
     """
     conv_cols = {"conversion_type": "conversion_type"}
     bid_cols = {c: c for c in BID_FIELDS}
@@ -284,8 +286,13 @@ def enrich_impressions(
     joined = _probe(impressions, IMPRESSION_TS, "bypass" if streaming else "salt")
     for right, right_ts, columns in ((conversions, CONVERSION_TS, conv_cols), (bids, BID_TS, bid_cols)):
         joined = _join_on_probe_key(
-            joined, right, left_ts=IMPRESSION_TS, right_ts=right_ts, columns=columns,
-            tolerance=tolerance, lookback=lookback,
+            joined,
+            right,
+            left_ts=IMPRESSION_TS,
+            right_ts=right_ts,
+            columns=columns,
+            tolerance=tolerance,
+            lookback=lookback,
         )
     joined = joined.select(*cols)
     if not streaming:
