@@ -6,17 +6,21 @@ The feed rows and the far-future closing auction are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from adweave.operators import cleaning, joins
 from adweave.plans import reports
+from adweave.plans.batch_job import ReportPaths
+from adweave.plans.report_job import run_report_job
 from adweave.schemas import BID_REQUEST_SCHEMA, CONVERSION_SCHEMA, IMPRESSION_SCHEMA
 from adweave.sinks.writers import stream_write_append, stream_write_complete
 from adweave.sources.feeds import Feeds, stream_parquet
 from adweave.streaming.enrich import stream_clean_bids, stream_enrich_impressions
 from adweave.streaming.imputation import snapshot_fill_value
 from adweave.streaming.lateness import dropped_by_watermark
+from adweave.streaming.pipeline import await_all
 from adweave.streaming.quality import stream_validation_report
 from tests import frames
 from tests.frames import ts
@@ -161,3 +165,30 @@ def test_stream_validation_never_raises(spark, scratch_dir):
     broken = stream.withColumn("user_age", F.assert_true(F.lit(False)))
     rows = stream_validation_report(broken, BID_REQUEST_SCHEMA, "Bidding Request", f"{scratch_dir}/w").collect()
     assert "stream_error" in {r.check for r in rows}
+
+
+def test_report_job_streams_feed_files(spark, scratch_dir):
+    batch = _feeds(spark)
+    closing = _closing(spark)
+    src = f"{scratch_dir}/src"
+    # Feed files as the scheduled job receives them; the closing auction is made up.
+    lines = batch.impressions.unionByName(closing.impressions).toJSON().collect()
+    os.makedirs(f"{src}/imp", exist_ok=True)
+    with open(f"{src}/imp/part-0.json", "w", encoding="utf-8") as fh:
+        fh.write("[\n" + ",\n".join(lines) + "\n]\n")
+    for name, df in (("conv", batch.conversions.unionByName(closing.conversions)),
+                     ("bids", batch.bids.unionByName(closing.bids))):
+        df.coalesce(1).write.option("header", True).csv(f"{src}/{name}")
+    outputs = ReportPaths(*[f"{scratch_dir}/sink/{n}" for n in (
+        "avg_spent", "user", "funnel", "campaign_ctr", "website_conversion_rate", "user_performance")])
+    queries = run_report_job(
+        spark, f"{src}/imp", f"{src}/conv", f"{src}/bids", outputs,
+        mode="streaming", checkpoint_root=f"{scratch_dir}/ck", trigger=ONCE, state_partitions=2,
+    )
+    await_all(queries)
+    enriched = joins.enriched_from_feeds(batch.impressions, batch.conversions, batch.bids, lookback="1 hour")
+    assert _real(spark.read.parquet(outputs.user)).count() == reports.user_profiles(enriched).count()
+    ctr = spark.read.parquet(outputs.campaign_ctr).drop("updated_ts")
+    assert sorted(map(str, ctr.collect())) == sorted(
+        map(str, reports.campaign_ctr(enriched).drop("updated_ts").collect())
+    )
