@@ -71,6 +71,19 @@ def test_ingest_feeds_batch(spark, scratch_dir):
     assert all(v is None for v in conv[1])
 
 
+def test_feed_summary_is_the_same_in_both_modes(spark, scratch_dir):
+    from adweave.jobs.io import feed_summary
+
+    _write(f"{scratch_dir}/imp/a.json", IMPRESSIONS_JSON)
+    _write(f"{scratch_dir}/conv/a.csv", CONVERSIONS_CSV)
+    _write(f"{scratch_dir}/bids/a.csv", BIDS_CSV)
+    paths = (f"{scratch_dir}/imp", f"{scratch_dir}/conv", f"{scratch_dir}/bids")
+    batch = {tuple(r) for r in feed_summary(ingest_feeds(spark, *paths, "batch")).collect()}
+    streamed = feed_summary(ingest_feeds(spark, *paths, "streaming"), f"{scratch_dir}/snap")
+    assert {tuple(r) for r in streamed.collect()} == batch
+    assert {r[0]: r[1] for r in batch} == {"ad_impressions": 2, "conversions": 2, "bid_requests": 2}
+
+
 def test_partitioned_write_keeps_null_and_odd_values(spark, scratch_dir):
     df = spark.createDataFrame(
         [("a.example", 1), ("www.A.example", 2), (None, 3), ("x" * 160 + ".test", 4), ("123", 5)],
