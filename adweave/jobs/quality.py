@@ -27,15 +27,18 @@ def feed_checks(f: Feeds) -> list[tuple[DataFrame, object, str]]:
 
 
 def feed_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of every column with any NULL, per feed."""
     parts = [quality.null_profile(df, feed) for df, _, feed in feed_checks(feed_tables(spark, tables_dir))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def feed_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation findings of the three feeds; advisory, never raises."""
     return quality.validate_feeds(feed_checks(feed_tables(spark, tables_dir)))
 
 
 def validation_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert (subject, body, finding count) per feed with findings."""
     return quality.validation_alerts(feed_validation_report(spark, tables_dir))
 
 

@@ -18,12 +18,15 @@ BID_DELAY = "10 minutes"
 
 
 def with_impression_watermark(df: DataFrame, delay: str = IMPRESSION_DELAY) -> DataFrame:
+    """Watermark on the cleaned impression time (10 minutes by default)."""
     return df.withWatermark(IMPRESSION_TS, delay)
 
 
 def with_conversion_watermark(df: DataFrame, delay: str = CONVERSION_DELAY) -> DataFrame:
+    """Watermark on the cleaned conversion time (5 minutes by default)."""
     return df.withWatermark(CONVERSION_TS, delay)
 
 
 def with_bid_watermark(df: DataFrame, delay: str = BID_DELAY) -> DataFrame:
+    """Watermark on the cleaned bid time (10 minutes by default)."""
     return df.withWatermark(BID_TS, delay)
