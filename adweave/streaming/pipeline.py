@@ -22,12 +22,16 @@ from pyspark.sql.streaming import StreamingQuery
 from adweave.plans import reports
 from adweave.plans.batch_job import REPORT_PARTITIONS, ReportPaths
 from adweave.sinks.writers import DEFAULT_FORMAT, stream_write_append, stream_write_complete
-from adweave.session import shuffle_partitions
+from adweave.session import scoped_conf, shuffle_partitions
 from adweave.sources.feeds import Feeds
 from adweave.streaming.enrich import stream_clean_bids, stream_enrich_impressions
 from adweave.streaming.imputation import snapshot_fill_value
 
 DEFAULT_STREAM_LOOKBACK = "1 hour"
+# State store that keeps join and window state in RocksDB, off the JVM heap,
+# so state can outgrow executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 # Builders of the five joined reports from the enriched stream.
 _JOINED_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -65,6 +69,7 @@ def start_streaming_reports(
     trigger: dict | None = None,
     fill_value: float | None | str = "snapshot",
     state_partitions: int | None = None,
+    state_store_provider: str | None = ROCKSDB_STATE_STORE,
 ) -> dict[str, StreamingQuery]:
     """Start the six report queries; return their handles by table name.
 
@@ -74,13 +79,17 @@ def start_streaming_reports(
     sets the number of state partitions of queries started for the first
     time (restarts keep the number in their checkpoint); size it to the
     state the joins and windows hold, not to the session's batch setting.
+    ``state_store_provider`` (RocksDB by default) is likewise fixed in each
+    new checkpoint; None keeps the session's provider.
     """
     root = checkpoint_root.rstrip("/")
     if fill_value == "snapshot":
         fill_value = snapshot_fill_value(feeds.bids, f"{root}/imputation")
     streams = report_streams(feeds, fill_value=fill_value, lookback=lookback)
     queries = {}
-    with shuffle_partitions(feeds.bids.sparkSession, state_partitions):
+    spark = feeds.bids.sparkSession
+    store = {STATE_STORE_PROVIDER_KEY: state_store_provider} if state_store_provider else {}
+    with shuffle_partitions(spark, state_partitions), scoped_conf(spark, store):
         for name, path in outputs.items():
             checkpoint = f"{root}/{name}"
             partition = REPORT_PARTITIONS[name]

@@ -11,6 +11,7 @@ from adweave.session import (
     new_work_dir,
     path_exists,
     remove_own_folder,
+    scoped_conf,
     shuffle_partitions,
 )
 
@@ -41,3 +42,11 @@ def test_shuffle_partitions_is_restored(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     with shuffle_partitions(spark, None):
         assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_scoped_conf_restores_and_unsets(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    with scoped_conf(spark, {key: "example.Provider"}):
+        assert spark.conf.get(key) == "example.Provider"
+    assert spark.conf.get(key, None) == before
