@@ -143,7 +143,7 @@ def packed_matrices(
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = WordTokenizer.shared(tokenizer_path)
         waiting, size = [], 0
         for batch in batches:
             ids = batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None)
@@ -170,7 +170,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = WordTokenizer.shared(tokenizer_path)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = []

@@ -7,25 +7,50 @@ its words, one after another.
 
 from __future__ import annotations
 
+import os
+from itertools import chain
+
 import numpy as np
 from tokenizers import Tokenizer
 
 from adweave.llm.textblock import TextBlock
 
-MAX_KNOWN_WORDS = 1_000_000
+# Spark already runs one task per core.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+MAX_KNOWN_WORDS = 2_000_000
+
+_ALNUM = np.isin(np.arange(256), list(range(48, 58)) + list(range(65, 91)) + list(range(97, 123)))
+_STOP = np.isin(np.arange(256), list(b",.;:!?()"))
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+_WARM: dict[str, WordTokenizer] = {}
 
 
 class WordTokenizer:
     """Encodes blocks of texts with a table of the words met so far.
 
-    The table starts afresh once it holds a million words, which bounds its
-    memory and changes no result.
+    The table starts afresh once it holds two million words, which bounds its
+    memory and changes no result. Where the tokenizer folds case, words are
+    looked up in lower case; commas, full stops and the like count as words of
+    their own next to a plain letter or digit. Neither holds for blocks with
+    the mark that opens the vocabulary's special tokens.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._folds = self._tokenizer.normalizer is not None and self._tokenizer.normalizer.normalize_str("A") == "a"
         self._forget()
 
+    @classmethod
+    def shared(cls, path: str) -> WordTokenizer:
+        """The tokenizer of this Python worker, which later tasks find warm."""
+        if path not in _WARM:
+            _WARM[path] = cls(path)
+        return _WARM[path]
+
     def _forget(self) -> None:
         self._place: dict[int, int] = {}
         self._ids = np.empty(0, dtype=np.uint32)
@@ -33,17 +58,31 @@ class WordTokenizer:
 
     def _learn(self, hashes: list[int], words: list[bytes]) -> None:
         texts = [w.decode("utf-8", "replace") for w in words]
-        found = [e.ids for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         for h in hashes:
             self._place[h] = len(self._place)
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        self._ids = np.concatenate([self._ids, *[np.asarray(x, dtype=np.uint32) for x in found]])
+        fresh = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))
+        self._ids = np.concatenate([self._ids, fresh])
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
 
+    @staticmethod
+    def _parts(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends = block.words()
+        plain, stop = _ALNUM[block.data], _STOP[block.data]
+        cuts = np.flatnonzero((plain[:-1] & stop[1:]) | (stop[:-1] & plain[1:])) + 1
+        return np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, ``end_id`` after each, and where each text ends."""
-        block = TextBlock(texts)
-        starts, ends = block.words()
+        if any(b"<|" in text for text in texts):
+            block = TextBlock(texts)
+            starts, ends = block.words()
+        else:
+            block = TextBlock(texts)
+            if self._folds:
+                block.data = _LOWER[block.data]
+            starts, ends = self._parts(block)
         unique, first, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
         if len(self._place) > MAX_KNOWN_WORDS:
             self._forget()
