@@ -6,7 +6,9 @@ the text fifty times over, so the work is narrowed first:
 
 1. From each 50 bytes the short string with the smallest hash is an anchor.
    Equal strings have equal anchors, so what two texts share is found among
-   anchors that occur in both.
+   anchors that occur in both. A string of 50 bytes around an anchor of 16 has
+   17 more on one side at least, so a short hash of 17 bytes on either side
+   tells most chance meetings apart.
 2. Around each shared anchor, the bytes that any 50-byte string with that
    anchor can cover are cut out. Equal cuts are folded into one.
 3. Cuts with the same anchor meet in a run-length compressed Burrows-Wheeler
@@ -28,7 +30,8 @@ from adweave.llm.runindex import RunLengthIndex
 from adweave.llm.textblock import TextBlock, blocks
 
 MATCH_BYTES = 50
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 16
+SIDE_BYTES = (MATCH_BYTES - ANCHOR_BYTES) // 2
 INDEX_BYTES = 1 << 20
 
 
@@ -44,16 +47,14 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 def anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """Position and hash of every anchor: the least hash among those within some 50 bytes."""
-    spots = np.arange(len(block.data) - ANCHOR_BYTES + 1)
     choices = MATCH_BYTES - ANCHOR_BYTES + 1
-    if len(spots) < choices:
+    if len(block.data) < MATCH_BYTES:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
-    found = block.hashes(spots, spots + ANCHOR_BYTES)
+    found = block.rolling(ANCHOR_BYTES)
     least = _sliding(found, choices, np.minimum)
     edge = np.zeros(choices - 1, dtype=np.uint64)
     chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), choices, np.maximum) == found)
-    owner = block.owner(chosen)
-    inside = chosen + ANCHOR_BYTES <= block.ends[owner]
+    inside = chosen + ANCHOR_BYTES <= block.ends[block.owner(chosen)]
     return chosen[inside], found[chosen[inside]]
 
 
@@ -64,11 +65,15 @@ def _anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             block = TextBlock(texts)
             at, found = anchors(block)
             owner = block.owner(at)
+            start, after = block.starts[owner], at + ANCHOR_BYTES
+            left = block.hashes(np.maximum(at - SIDE_BYTES, start), at) >> np.uint64(48)
+            right = block.hashes(after, np.minimum(after + SIDE_BYTES, block.ends[owner])) >> np.uint64(48)
             yield pd.DataFrame(
                 {
                     "anchor": found.view(np.int64),
                     "text_key": keys[first + owner],
-                    "at": (at - block.starts[owner]).astype(np.int32),
+                    "at": (at - start).astype(np.int32),
+                    "sides": ((left << np.uint64(16)) | right).astype(np.uint32).view(np.int32),
                 }
             )
 
@@ -125,6 +130,11 @@ def _streamed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield indexed(pd.concat(waiting, ignore_index=True))
 
 
+def _in_two_texts(*keys: str):
+    same = Window.partitionBy(*keys)
+    return F.min("text_key").over(same) < F.max("text_key").over(same)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, spans`` of the documents with bytes to remove, spans in any order and overlapping.
 
@@ -132,14 +142,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     :func:`removed_repeats`.
     """
     keyed = docs.where("doc_id IS NOT NULL AND length(text) > 0").select(
-        "doc_id", "text", F.xxhash64("text", F.reverse("text")).alias("text_key")
+        "doc_id", "text", F.xxhash64("text").alias("text_key")
     )
     firsts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    found = keyed.select("text", "text_key").mapInPandas(_anchored, "anchor long, text_key long, at int")
-    same = Window.partitionBy("anchor")
+    found = keyed.select("text", "text_key").mapInPandas(_anchored, "anchor long, text_key long, at int, sides int")
+    left, right = F.shiftright("sides", 16), F.col("sides").bitwiseAND(0xFFFF)
+    met = found.withColumn("met", _in_two_texts("anchor")).where("met").withColumns({"left": left, "right": right})
     shared = (
-        found.select("*", F.min("text_key").over(same).alias("least"), F.max("text_key").over(same).alias("most"))
-        .where("least < most")
+        met.withColumn("alike", _in_two_texts("anchor", "left") | _in_two_texts("anchor", "right"))
+        .where("alike")
         .groupBy("text_key")
         .agg(F.collect_set("at").alias("places"))
         .join(firsts, "text_key")
@@ -189,7 +200,7 @@ def _kept(raw: bytes, spans) -> tuple[bytes, int]:
 def _marks(docs: DataFrame) -> DataFrame:
     """``doc_id, repeat_marks`` of the documents with bytes to remove."""
     copies = docs.where("doc_id IS NOT NULL AND octet_length(text) >= 50").select(
-        "doc_id", F.xxhash64("text", F.reverse("text")).alias("text_key")
+        "doc_id", F.xxhash64("text").alias("text_key")
     )
     firsts = copies.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
     copied = copies.join(firsts, "text_key").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copied")).distinct()

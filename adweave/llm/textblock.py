@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -78,11 +78,24 @@ class TextBlock:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hash of the bytes in each half-open stretch."""
+        prefix, down = self._sums()
+        return mix((prefix[ends] - prefix[starts]) * down[starts])
+
+    def rolling(self, width: int) -> np.ndarray:
+        """Hash of the ``width`` bytes from every position on, less well mixed in its low bits."""
+        prefix, down = self._sums()
+        found = prefix[width:] - prefix[:-width]
+        found *= down[: len(found)]
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(0xD6E8FEB86659FD93)
+        return found
+
+    def _sums(self) -> tuple[np.ndarray, np.ndarray]:
         up, down = _power_tables(len(self.data) + 1)
         if self._prefix is None:
             self._prefix = np.zeros(len(self.data) + 1, dtype=np.uint64)
             np.cumsum((self.data + np.uint64(1)) * up[: len(self.data)], out=self._prefix[1:])
-        return mix((self._prefix[ends] - self._prefix[starts]) * down[starts])
+        return self._prefix, down
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every word, in order; no word crosses two texts."""
