@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 
 from adweave.llm.runindex import RunLengthIndex
 from adweave.llm.textblock import TextBlock, blocks
+from adweave.session import new_work_dir
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 SIDE_BYTES = (MATCH_BYTES - ANCHOR_BYTES) // 2
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 18
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -96,7 +97,7 @@ def _cuts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _streamed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows arrive by anchor; an index takes whole anchors, about a megabyte of them."""
+    """Rows arrive by anchor; an index takes whole anchors, about a quarter of a megabyte of them."""
 
     def indexed(rows: pd.DataFrame) -> pd.DataFrame:
         cuts, first = rows["cut"].tolist(), rows["first_id"].to_numpy()
@@ -156,14 +157,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .join(firsts, "text_key")
         .select("doc_id", "places")
     )
-    cuts = (
-        _by_id(docs)
-        .join(shared, "doc_id")
-        .mapInPandas(_cuts, "anchor binary, doc_id long, low long, cut binary")
-        .withColumn("cut_key", F.xxhash64("anchor", "cut"))
-        .checkpoint()
-    )
-    folded = cuts.groupBy("anchor", "cut", "cut_key").agg(F.min("doc_id").alias("first_id"))
+    found = _by_id(docs).join(shared, "doc_id").mapInPandas(_cuts, "anchor binary, doc_id long, low long, cut binary")
+    # Compressed files take a third of the room of a checkpoint.
+    folder = new_work_dir(docs.sparkSession, "repeats")
+    found.select(F.xxhash64("anchor").alias("anchor"), F.xxhash64("anchor", "cut").alias("cut_key"), "doc_id", "low", "cut").write.option(
+        "compression", "zstd"
+    ).parquet(folder)
+    cuts = docs.sparkSession.read.parquet(folder)
+    folded = cuts.groupBy("anchor", "cut_key").agg(F.min("doc_id").alias("first_id"), F.first("cut").alias("cut"))
     streamed = (
         folded.repartition("anchor")
         .sortWithinPartitions("anchor")
