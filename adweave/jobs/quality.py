@@ -6,24 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adweave.jobs.core import feed_tables
 from adweave.operators import quality
-from adweave.schemas import (
-    BID_REQUEST_SCHEMA,
-    BID_REQUESTS_FEED,
-    CONVERSION_SCHEMA,
-    CONVERSIONS_FEED,
-    IMPRESSION_SCHEMA,
-    IMPRESSIONS_FEED,
-)
-from adweave.sources.feeds import Feeds
-
-
-def feed_checks(f: Feeds) -> list[tuple[DataFrame, object, str]]:
-    """(frame, declared schema, feed name) for the three feeds."""
-    return [
-        (f.impressions, IMPRESSION_SCHEMA, IMPRESSIONS_FEED),
-        (f.conversions, CONVERSION_SCHEMA, CONVERSIONS_FEED),
-        (f.bids, BID_REQUEST_SCHEMA, BID_REQUESTS_FEED),
-    ]
+from adweave.plans.batch_job import feed_checks
+from adweave.sources.feeds import Feeds, read_stored_tables
 
 
 def feed_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +18,7 @@ def feed_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation findings of the three feeds; advisory, never raises."""
-    return quality.validate_feeds(feed_checks(feed_tables(spark, tables_dir)))
+    return quality.validate_feeds(feed_checks(read_stored_tables(spark, tables_dir)))
 
 
 def validation_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from adweave.operators import cleaning, joins, quality
 from adweave.plans import reports
 from adweave.schemas import (
+    BID_TS,
     BID_REQUEST_SCHEMA,
     BID_REQUESTS_FEED,
     CONVERSION_SCHEMA,
@@ -37,8 +38,9 @@ from adweave.schemas import (
     IMPRESSIONS_FEED,
 )
 from adweave.session import new_work_dir, remove_own_folder, use_utc
-from adweave.sinks.writers import DEFAULT_FORMAT, write_report, write_report_counted
+from adweave.sinks.writers import DEFAULT_FORMAT, stream_folder, write_report, write_report_counted
 from adweave.sources.feeds import Feeds
+from adweave.sources.reports import read_report
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +60,13 @@ class ReportPaths:
     website_conversion_rate: str
     user_performance: str
 
+    def streamed(self) -> ReportPaths:
+        """Where the streaming job writes: its own folders for the tables it appends to.
+
+        ``avg_spent`` is replaced as a whole on every trigger and keeps its folder.
+        """
+        return ReportPaths(**{n: p if n == "avg_spent" else stream_folder(p) for n, p in self.items()})
+
     def items(self) -> list[tuple[str, str]]:
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
@@ -73,16 +82,25 @@ REPORT_PARTITIONS = {
 }
 
 
+# What the five joined reports read of the enriched relation.
+REPORT_COLUMNS = [
+    "user_id", "geo_location", "user_age", "user_gender", "user_interests",
+    BID_TS, "ad_campaign_id", "conversion_type", "website",
+]
+
+
+def feed_checks(feeds: Feeds) -> list[tuple[DataFrame, StructType, str]]:
+    """(frame, declared schema, feed name) for the three feeds."""
+    return [
+        (feeds.impressions, IMPRESSION_SCHEMA, IMPRESSIONS_FEED),
+        (feeds.conversions, CONVERSION_SCHEMA, CONVERSIONS_FEED),
+        (feeds.bids, BID_REQUEST_SCHEMA, BID_REQUESTS_FEED),
+    ]
+
+
 def validate(feeds: Feeds, now: bool = False) -> DataFrame:
     """Findings for the three feeds against their declared schemas."""
-    return quality.validate_feeds(
-        [
-            (feeds.impressions, IMPRESSION_SCHEMA, IMPRESSIONS_FEED),
-            (feeds.conversions, CONVERSION_SCHEMA, CONVERSIONS_FEED),
-            (feeds.bids, BID_REQUEST_SCHEMA, BID_REQUESTS_FEED),
-        ],
-        now=now,
-    )
+    return quality.validate_feeds(feed_checks(feeds), now=now)
 
 
 def stage_feeds(feeds: Feeds, folder: str) -> Feeds:
@@ -118,10 +136,12 @@ def record_findings(
         return False
 
 
-def report_counts(spark: SparkSession, outputs: ReportPaths, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Rows held by each report table, read back from storage."""
+def report_counts(
+    spark: SparkSession, outputs: ReportPaths, schemas: dict[str, StructType], fmt: str = DEFAULT_FORMAT
+) -> DataFrame:
+    """Rows held by each report table, read back from storage; a table may be empty."""
     parts = [
-        spark.read.format(fmt).load(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        read_report(spark, path, schemas[name], fmt).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.col("rows").cast("long")
         )
         for name, path in outputs.items()
@@ -169,7 +189,7 @@ def run_batch_reports(
             alerts_path or f"{root}/validation_alerts",
             fmt,
         )
-        written = _write_reports(
+        written, schemas = _write_reports(
             spark, feeds, outputs, f"{run_dir}/enriched", write_mode, fmt, as_of, lookback
         )
     finally:
@@ -178,7 +198,7 @@ def run_batch_reports(
         # Each table now holds exactly the rows this run wrote.
         rows = [(name, written[name]) for name, _ in outputs.items()]
         return quality.literal_table(spark, rows, REPORT_COUNTS_SCHEMA)
-    return report_counts(spark, outputs, fmt)
+    return report_counts(spark, outputs, schemas, fmt)
 
 
 def _write_reports(
@@ -190,7 +210,7 @@ def _write_reports(
     fmt: str,
     as_of: dt.datetime,
     lookback: str | dt.timedelta | None,
-) -> dict[str, int]:
+) -> tuple[dict[str, int], dict[str, StructType]]:
     clean_bids = cleaning.clean_bid_requests(feeds.bids)
     enriched = joins.enrich_impressions(
         cleaning.clean_impressions(feeds.impressions),
@@ -198,7 +218,7 @@ def _write_reports(
         clean_bids,
         lookback=lookback,
     )
-    enriched.write.mode("errorifexists").parquet(staging)
+    enriched.select(*REPORT_COLUMNS).write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     tables = {
         "avg_spent": reports.avg_spent(clean_bids, as_of=as_of, ordered=False),
@@ -219,4 +239,5 @@ def _write_reports(
             for name, path in outputs.items()
         }
         wait(list(futures.values()))
-    return {name: future.result() for name, future in futures.items()}
+    written = {name: future.result() for name, future in futures.items()}
+    return written, {name: table.schema for name, table in tables.items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,11 +26,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``SparkContext.getCheckpointDir()`` or the
     ``spark.checkpoint.dir`` setting. A job that needs to stage tables or
     keep streaming checkpoints uses this folder, which every executor can
-    reach; it never falls back to a machine-local temporary folder.
+    reach. Only a session in local mode, where all tasks share one machine,
+    gets a new temporary folder if none is set.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.partition("[")[0] == "local":
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir or call "

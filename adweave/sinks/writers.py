@@ -21,8 +21,32 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adweave.session import path_exists
+
 DEFAULT_FORMAT = "parquet"
 WRITE_MODES = ("append", "overwrite")
+# Formats of plain files, for which a stream's output needs a folder of its own.
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
+STREAM_LOG = "_spark_metadata"
+# Files that a stream writes per trigger and partition value, at most.
+FILES_PER_VALUE = 8
+
+
+def stream_folder(path: str) -> str:
+    """Where streams append the rows of the report table at ``path``."""
+    return path.rstrip("/") + "_stream"
+
+
+def _check_folder(df: DataFrame, path: str, fmt: str, streaming: bool) -> None:
+    """Refuse to mix files of batch runs and of streams, which would hide the former."""
+    spark = df.sparkSession
+    if fmt not in FILE_FORMATS or not path_exists(spark, path):
+        return
+    streamed = path_exists(spark, f"{path}/{STREAM_LOG}")
+    if streaming and not streamed and path_exists(spark, f"{path}/_SUCCESS"):
+        raise ValueError(f"{path} holds batch output, which a stream would hide: use stream_folder(path)")
+    if not streaming and streamed:
+        raise ValueError(f"{path} belongs to a stream, whose readers would not see these rows")
 
 
 def _check_mode(mode: str) -> None:
@@ -33,6 +57,7 @@ def _check_mode(mode: str) -> None:
 def write_table(df: DataFrame, path: str, mode: str = "append", fmt: str = DEFAULT_FORMAT) -> None:
     """Write ``df`` to the table folder ``path``; ``append`` accumulates runs."""
     _check_mode(mode)
+    _check_folder(df, path, fmt, streaming=False)
     df.write.format(fmt).mode(mode).save(path)
 
 
@@ -44,6 +69,7 @@ def write_partitioned(
     ``overwrite`` replaces the whole table, partitions included.
     """
     _check_mode(mode)
+    _check_folder(df, path, fmt, streaming=False)
     df.hint("rebalance", column).write.format(fmt).mode(mode).partitionBy(column).save(path)
 
 
@@ -75,6 +101,7 @@ def write_report_counted(
     second pass over the data.
     """
     _check_mode(mode)
+    _check_folder(df, path, fmt, streaming=False)
     observation = Observation(f"rows_written_{uuid.uuid4().hex}")
     if partition_column:
         staged = df.hint("rebalance", partition_column)
@@ -101,12 +128,15 @@ def stream_write_append(
 
     Restarting with the same ``checkpoint`` resumes where the last run
     committed, so no input file is read twice and no row is written twice.
-    A partitioned stream is first hash-partitioned by the partition column,
-    so each trigger writes one file per partition value instead of one per
-    task and value (adaptive rebalancing is not available in streams).
+    A partitioned stream is first dealt by the partition column and a hash of
+    the row, so each trigger writes at most ``FILES_PER_VALUE`` (8) files per
+    partition value and a value with most of the rows still has several tasks
+    (adaptive rebalancing is not available in streams).
     """
+    _check_folder(df, path, fmt, streaming=True)
     if partition_column:
-        df = df.repartition(partition_column)
+        spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(FILES_PER_VALUE))
+        df = df.repartition(partition_column, spread)
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_column:
         writer = writer.partitionBy(partition_column)

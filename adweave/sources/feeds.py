@@ -54,6 +54,12 @@ def read_feed_tables(spark: SparkSession, tables_dir: str) -> Feeds:
     )
 
 
+def read_stored_tables(spark: SparkSession, tables_dir: str) -> Feeds:
+    """The three feeds with the columns and types that their files really have, for validation."""
+    names = (IMPRESSIONS_TABLE, CONVERSIONS_TABLE, BID_REQUESTS_TABLE)
+    return Feeds(*[spark.read.parquet(table_path(tables_dir, name)) for name in names])
+
+
 def scan_json(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
     """Read JSON feed files (one JSON array per file by default) with ``schema``."""
     return spark.read.schema(schema).option("multiLine", multiline).json(path)

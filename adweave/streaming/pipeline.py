@@ -14,6 +14,7 @@ restarted or changed without touching the others.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -50,7 +51,7 @@ def report_streams(
     lookback: str | dt.timedelta = DEFAULT_STREAM_LOOKBACK,
 ) -> dict[str, DataFrame]:
     """The six report streams, keyed by table name, not yet started."""
-    out = {"avg_spent": reports.avg_spent(stream_clean_bids(feeds.bids, fill_value), ordered=True)}
+    out = {"avg_spent": reports.avg_spent(stream_clean_bids(feeds.bids, fill_value), ordered=False)}
     for name, build in _JOINED_REPORTS.items():
         enriched = stream_enrich_impressions(
             feeds.impressions, feeds.conversions, feeds.bids, fill_value=fill_value, lookback=lookback
@@ -90,28 +91,31 @@ def start_streaming_reports(
     spark = feeds.bids.sparkSession
     store = {STATE_STORE_PROVIDER_KEY: state_store_provider} if state_store_provider else {}
     with shuffle_partitions(spark, state_partitions), scoped_conf(spark, store):
-        for name, path in outputs.items():
-            checkpoint = f"{root}/{name}"
-            partition = REPORT_PARTITIONS[name]
-            if name == "avg_spent":
-                queries[name] = stream_write_complete(
-                    streams[name], path, checkpoint, partition, fmt, trigger=trigger
-                )
-            else:
-                queries[name] = stream_write_append(
-                    streams[name], path, checkpoint, partition, fmt, trigger=trigger
+        try:
+            for name, path in outputs.items():
+                write = stream_write_complete if name == "avg_spent" else stream_write_append
+                queries[name] = write(
+                    streams[name], path, f"{root}/{name}", REPORT_PARTITIONS[name], fmt, trigger=trigger
                 )
+        except Exception:
+            for query in queries.values():
+                query.stop()
+            raise
     return queries
 
 
 def await_all(queries: dict[str, StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait for every query to end; raise the first failure among them."""
-    for q in queries.values():
-        if timeout_s is None:
-            q.awaitTermination()
-        else:
-            q.awaitTermination(timeout_s)
-    for q in queries.values():
-        exc = q.exception()
-        if exc is not None:
-            raise exc
+    """Wait until every query has ended; raise the first failure as soon as it happens.
+
+    With ``timeout_s`` the wait ends after that many seconds at the latest.
+    """
+    end = None if timeout_s is None else time.monotonic() + timeout_s
+    while True:
+        running = [q for q in queries.values() if q.isActive]
+        for q in queries.values():
+            exc = q.exception()
+            if exc is not None:
+                raise exc
+        if not running or (end is not None and time.monotonic() >= end):
+            return
+        time.sleep(0.2)

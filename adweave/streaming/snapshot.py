@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from adweave.sinks.writers import replace_table_batch
+
 
 def stream_snapshot(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """The rows ``stream`` delivers now, as a bounded table stored at ``path``."""
@@ -25,3 +27,19 @@ def stream_snapshot(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     finally:
         query.stop()
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
+
+
+def stream_totals(totals: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """The result of a streaming aggregate over the rows delivered so far, stored at ``folder``."""
+    query = (
+        totals.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(replace_table_batch(folder))
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return totals.sparkSession.read.schema(totals.schema).parquet(folder)

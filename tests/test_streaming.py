@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from adweave.operators import cleaning, joins
@@ -15,11 +16,13 @@ from adweave.plans import reports
 from adweave.plans.batch_job import ReportPaths
 from adweave.plans.report_job import run_report_job
 from adweave.schemas import BID_REQUEST_SCHEMA, CONVERSION_SCHEMA, IMPRESSION_SCHEMA
-from adweave.sinks.writers import stream_write_append, stream_write_complete
+from adweave.session import scoped_conf
+from adweave.sinks.writers import stream_folder, stream_write_append, stream_write_complete, write_partitioned
 from adweave.sources.feeds import Feeds, stream_parquet
 from adweave.streaming.enrich import stream_clean_bids, stream_enrich_impressions
 from adweave.streaming.imputation import snapshot_fill_value
-from adweave.streaming.lateness import dropped_by_watermark
+from adweave.streaming.lateness import LateRowCounter
+from adweave.sources.reports import read_report
 from adweave.streaming.pipeline import await_all
 from adweave.streaming.quality import stream_validation_report
 from tests import frames
@@ -141,6 +144,8 @@ def test_late_row_dropped_in_append_counted_in_complete(spark, scratch_dir):
         on_time.write.parquet(path)
         stream = stream_parquet(spark, path, BID_REQUEST_SCHEMA)
         dropped = 0
+        late_rows = LateRowCounter()
+        spark.streams.addListener(late_rows)
         for delivery in (None, late):
             if delivery is not None:
                 delivery.write.mode("append").parquet(path)
@@ -151,7 +156,8 @@ def test_late_row_dropped_in_append_counted_in_complete(spark, scratch_dir):
             else:
                 q = stream_write_complete(spend, out, ck, trigger=ONCE)
             q.awaitTermination()
-            dropped += dropped_by_watermark(q)
+            dropped += late_rows.dropped(q)
+        spark.streams.removeListener(late_rows)
         outcomes[mode] = ({r.user_id for r in spark.read.parquet(out).collect()}, dropped)
     assert "L" not in outcomes["append"][0] and outcomes["append"][1] == 1
     assert outcomes["complete"][0] == {"U", "L"}
@@ -187,8 +193,54 @@ def test_report_job_streams_feed_files(spark, scratch_dir):
     )
     await_all(queries)
     enriched = joins.enriched_from_feeds(batch.impressions, batch.conversions, batch.bids, lookback="1 hour")
-    assert _real(spark.read.parquet(outputs.user)).count() == reports.user_profiles(enriched).count()
-    ctr = spark.read.parquet(outputs.campaign_ctr).drop("updated_ts")
+    assert _real(read_report(spark, outputs.user, reports.user_profiles(enriched).schema)).count() == reports.user_profiles(enriched).count()
+    ctr = spark.read.parquet(outputs.streamed().campaign_ctr).drop("updated_ts")
     assert sorted(map(str, ctr.collect())) == sorted(
         map(str, reports.campaign_ctr(enriched).drop("updated_ts").collect())
     )
+    findings = spark.read.parquet(f"{scratch_dir}/ck/validation_findings")
+    assert "null_values" in {r.check for r in findings.collect()}
+
+
+def test_batch_and_stream_share_a_report(spark, scratch_dir):
+    rows = spark.range(10).withColumn("tier", F.lit("low"))
+    path, landed = f"{scratch_dir}/report", f"{scratch_dir}/landed"
+    rows.write.parquet(landed)
+    stream = spark.readStream.schema(rows.schema).parquet(landed)
+    write_partitioned(rows, path, "tier")
+    with pytest.raises(ValueError, match="batch output"):
+        stream_write_append(stream, path, f"{scratch_dir}/ck-mixed", "tier", trigger=ONCE)
+    with scoped_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stream_write_append(stream, stream_folder(path), f"{scratch_dir}/ck", "tier", trigger=ONCE).awaitTermination()
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        write_partitioned(rows, stream_folder(path), "tier")
+    write_partitioned(rows, path, "tier")
+    found = read_report(spark, path, rows.schema)
+    assert found.count() == 30 and {r["count"] for r in found.groupBy("id").count().collect()} == {3}
+    streamed = spark.read.parquet(stream_folder(path)).select(F.input_file_name().alias("file")).distinct()
+    assert streamed.count() > 1  # one partition value, several tasks
+    assert read_report(spark, f"{scratch_dir}/none", rows.schema).count() == 0
+
+
+def test_first_failure_ends_the_wait(spark, scratch_dir):
+    landed = f"{scratch_dir}/landed"
+    spark.range(3).write.parquet(landed)
+    stream = spark.readStream.schema("id long").parquet(landed)
+    waiting = stream.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/a").start()
+    broken = stream.select(F.assert_true(F.col("id") < 0)).writeStream.format("noop")
+    failing = broken.option("checkpointLocation", f"{scratch_dir}/b").start()
+    try:
+        with pytest.raises(Exception):
+            await_all({"waiting": waiting, "failing": failing}, timeout_s=60)
+        assert waiting.isActive
+    finally:
+        waiting.stop()
+
+
+def test_unfinished_fill_value_is_taken_again(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/imputation/bid_price_fill/_temporary")
+    landed = f"{scratch_dir}/bids"
+    _feeds(spark).bids.write.parquet(landed)
+    stream = spark.readStream.schema(BID_REQUEST_SCHEMA).parquet(landed)
+    first = snapshot_fill_value(stream, f"{scratch_dir}/imputation")
+    assert first is not None and snapshot_fill_value(stream, f"{scratch_dir}/imputation") == first
