@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.llm import contamination, licences, near_duplicates, outliers, packing, repeats, toxicity
+from adweave.llm.textblock import use_small_batches
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -20,6 +21,7 @@ END_OF_TEXT = 49_407
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

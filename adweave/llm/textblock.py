@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -23,6 +24,15 @@ WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python tasks 500 at a time instead of 10,000.
+
+    Whole documents are long; at the default, one batch can take more memory
+    than all that is computed from it.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of each 64-bit value over all of its bits."""
     x = x ^ (x >> np.uint64(30))
