@@ -12,9 +12,10 @@ and a height, and a component keeps the earliest point below the shingle's
 weight. Points are drawn in order of time, so a process stops once it is later
 than every component's minimum.
 
-Documents that share a band of components are compared with one member of
-that band, and links are kept only where the exact overlap of the two bags
-reaches the threshold.
+Documents that share a band of components are compared with chosen members of
+that band first, and links are kept only where the exact overlap of the two
+bags reaches the threshold. What these links leave apart in a band is then
+compared in full, so no link between two classes is lost.
 """
 
 from __future__ import annotations
@@ -91,6 +92,7 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 {
                     "doc_id": batch["doc_id"].iloc[first : first + block.n].to_numpy(),
                     "bag": [f"{a:016x}{b:016x}" if f else None for a, b, f in zip(*sums.tolist(), filled)],
+                    "size": np.bincount(owner, weights=copies, minlength=block.n).astype(np.int64),
                     "bands": [row if f else None for row, f in zip(bands.view(np.int64), filled)],
                 }
             )
@@ -150,8 +152,10 @@ def near_duplicate_classes(docs: DataFrame, rounds: int = 2) -> DataFrame:
     copies cost one signature row each. In the first round each document of a
     band is compared with one chosen by hash, another for each band; in later
     rounds with the most linked document of the band, the centre of a large
-    group of edits. The number of comparisons therefore grows with the number
-    of documents, never with the square of a group.
+    group of edits. These comparisons grow with the number of documents and
+    join nearly all of a group. Only documents that are still outside the
+    largest class of their band are then compared with every member of the
+    band that belongs to another class and is of a fitting size.
 
     Texts without a word (NULL, empty, white space) are copies of nothing and
     form a class each. A text of fewer than five words is one shingle. Rows
@@ -159,15 +163,19 @@ def near_duplicate_classes(docs: DataFrame, rounds: int = 2) -> DataFrame:
     Repeated rows stay repeated and share a class.
     """
     plain = docs.select("doc_id", "text")
-    signed = plain.mapInPandas(_signed, "doc_id long, bag string, bands array<long>").checkpoint()
-    bags = signed.where("bag IS NOT NULL").groupBy("bag").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
-    placed = bags.where("id IS NOT NULL").select("id", F.posexplode("bands").alias("band", "key"))
+    signed = plain.mapInPandas(_signed, "doc_id long, bag string, size long, bands array<long>").checkpoint()
+    bags = (
+        signed.where("bag IS NOT NULL")
+        .groupBy("bag")
+        .agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    )
+    placed = bags.where("id IS NOT NULL").select("id", "size", F.posexplode("bands").alias("band", "key"))
     buckets = (
         placed.groupBy("band", "key")
         .agg(F.min_by("id", F.xxhash64("id", "band")).alias("a"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    members = placed.join(buckets, ["band", "key"]).select("band", "key", "a", F.col("id").alias("b")).checkpoint()
+    members = placed.join(buckets, ["band", "key"]).select("band", "key", "a", F.col("id").alias("b"), "size").checkpoint()
     needed = members.select(F.col("b").alias("doc_id")).distinct()
     texts = plain.join(needed, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
 
@@ -183,6 +191,10 @@ def near_duplicate_classes(docs: DataFrame, rounds: int = 2) -> DataFrame:
         seen = seen.unionByName(more)
 
     classes = connected_components(links)
+    late = _verified(_left_apart(members, classes).join(seen, ["a", "b"], "left_anti"), texts).checkpoint()
+    if not late.isEmpty():
+        links = links.unionByName(late)
+        classes = connected_components(links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     folded = (
         bags.select("bag", "id")
@@ -203,6 +215,29 @@ def _pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def _left_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of one band in two classes, less those whose sizes alone rule a link out.
+
+    One of the two is outside the largest class of the band, so a band that
+    forms one class gives no pair.
+    """
+    known = classes.select(F.col("id").alias("b"), "component")
+    placed = members.join(known, "b", "left").select("band", "key", "b", "size", F.coalesce("component", "b").alias("class"))
+    largest = (
+        placed.groupBy("band", "key", "class")
+        .agg(F.count("*").alias("n"))
+        .groupBy("band", "key")
+        .agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
+        .where("classes > 1")
+    )
+    split = placed.join(largest, ["band", "key"]).drop("classes")
+    outside = split.where("class <> largest").select(
+        "band", "key", F.col("b").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a")
+    )
+    fitting = F.least("size", "size_a") / F.greatest("size", "size_a") >= SIMILARITY
+    return _pairs(outside.join(split, ["band", "key"]).where(F.col("class") != F.col("class_a")).where(fitting))
+
+
 def first_of_each_class(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, less those that copy one of a smaller doc_id.
 

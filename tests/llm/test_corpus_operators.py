@@ -75,6 +75,27 @@ def test_near_duplicates(docs, empty):
     assert near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_lose_no_link_of_a_large_group(spark):
+    def edited(text, edits):
+        text = list(text)
+        for _ in range(edits):
+            text[RANDOM.randrange(len(text))] = RANDOM.choice(VOCABULARY)
+        return text
+
+    base = words(150)
+    texts = [edited(base, RANDOM.randint(1, 6)) for _ in range(250)]
+    bags = [Counter(tuple(t[i : i + 5]) for i in range(len(t) - 4)) for t in texts]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    across = [
+        (a, b)
+        for b in range(len(bags))
+        for a in range(b)
+        if found[a] != found[b] and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()
+    ]
+    assert not across
+
+
 def test_repeats_equal_brute_force(docs, empty):
     got = {r.doc_id: r for r in removed_repeats(docs).collect()}
     seen: dict[bytes, int] = {}
