@@ -14,8 +14,8 @@ than every component's minimum.
 
 Documents that share a band of components are compared with chosen members of
 that band first, and links are kept only where the exact overlap of the two
-bags reaches the threshold. What these links leave apart in a band is then
-compared in full, so no link between two classes is lost.
+bags reaches the threshold. What these links leave apart in a band of up to
+64 members is then compared in full.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
+FULL_BAND = 64
 _SHIFT = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
 _STEP = np.uint64(0xD1B54A32D192ED03)
@@ -153,9 +154,11 @@ def near_duplicate_classes(docs: DataFrame, rounds: int = 2) -> DataFrame:
     band is compared with one chosen by hash, another for each band; in later
     rounds with the most linked document of the band, the centre of a large
     group of edits. These comparisons grow with the number of documents and
-    join nearly all of a group. Only documents that are still outside the
-    largest class of their band are then compared with every member of the
-    band that belongs to another class and is of a fitting size.
+    join nearly all of a group. In bands of up to ``FULL_BAND`` members,
+    documents still outside the largest class are then compared with every
+    member that belongs to another class and is of a fitting size. In larger
+    bands a document can stay apart that is linked to a few edits of a text but
+    neither to the text's centre nor to another chosen member.
 
     Texts without a word (NULL, empty, white space) are copies of nothing and
     form a class each. A text of fewer than five words is one shingle. Rows
@@ -219,7 +222,8 @@ def _left_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of one band in two classes, less those whose sizes alone rule a link out.
 
     One of the two is outside the largest class of the band, so a band that
-    forms one class gives no pair.
+    forms one class gives no pair. Bands of over ``FULL_BAND`` members are left
+    out, so the pairs grow with the number of documents.
     """
     known = classes.select(F.col("id").alias("b"), "component")
     placed = members.join(known, "b", "left").select("band", "key", "b", "size", F.coalesce("component", "b").alias("class"))
@@ -227,10 +231,11 @@ def _left_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
         placed.groupBy("band", "key", "class")
         .agg(F.count("*").alias("n"))
         .groupBy("band", "key")
-        .agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
-        .where("classes > 1")
+        .agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"), F.sum("n").alias("members"))
+        .where(f"classes > 1 AND members <= {FULL_BAND}")
+        .select("band", "key", "largest")
     )
-    split = placed.join(largest, ["band", "key"]).drop("classes")
+    split = placed.join(largest, ["band", "key"])
     outside = split.where("class <> largest").select(
         "band", "key", F.col("b").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a")
     )
