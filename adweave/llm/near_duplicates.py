@@ -15,7 +15,7 @@ than every component's minimum.
 Documents that share a band of components are compared with chosen members of
 that band first, and links are kept only where the exact overlap of the two
 bags reaches the threshold. What these links leave apart in a band of up to
-64 members is then compared in full.
+256 members is then compared in full.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
-FULL_BAND = 64
+FULL_BAND = 256
 _SHIFT = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
 _STEP = np.uint64(0xD1B54A32D192ED03)

@@ -75,7 +75,8 @@ def test_near_duplicates(docs, empty):
     assert near_duplicate_classes(empty).count() == 0
 
 
-def test_near_duplicates_lose_no_link_of_a_group(spark):
+@pytest.mark.parametrize(("copies", "most_edits"), [(250, 6), (60, 8)])
+def test_near_duplicates_lose_no_link_of_a_group(spark, copies, most_edits):
     def edited(text, edits):
         text = list(text)
         for _ in range(edits):
@@ -83,7 +84,7 @@ def test_near_duplicates_lose_no_link_of_a_group(spark):
         return text
 
     base = words(150)
-    texts = [edited(base, RANDOM.randint(1, 8)) for _ in range(60)]
+    texts = [edited(base, RANDOM.randint(1, most_edits)) for _ in range(copies)]
     bags = [Counter(tuple(t[i : i + 5]) for i in range(len(t) - 4)) for t in texts]
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
     found = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
