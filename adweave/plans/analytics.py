@@ -193,17 +193,25 @@ def conversion_lag_profile(impressions: DataFrame, conversions: DataFrame) -> Da
     floor((conversion time - impression time) / 60 s); negative when the
     conversion came first. This is the evidence for choosing the
     attribution tolerance and lookback. Pairs exist only within one
-    auction, an equi-join on the auction id; NULL keys never pair.
+    auction, an equi-join on the auction id; NULL keys never pair. Rows of
+    one auction and time are counted before the join and their counts
+    multiplied, so a hot auction's copies are never paired one by one.
     """
-    imps = impressions.where(F.col(JOIN_KEY).isNotNull() & F.col("timestamp").isNotNull()).select(
-        JOIN_KEY, F.col("timestamp").alias("_imp_ts")
-    )
-    convs = conversions.where(
-        F.col(JOIN_KEY).isNotNull()
-        & F.col("event_timestamp").isNotNull()
-        & F.col("conversion_type").isNotNull()
-    ).select(F.col(JOIN_KEY).alias("_conv_key"), F.col("event_timestamp").alias("_conv_ts"))
+    imps = (
+        impressions.where(F.col(JOIN_KEY).isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy(JOIN_KEY, F.col("timestamp").alias("_imp_ts"))
+        .agg(F.count(F.lit(1)).alias("_imps"))
+    )
+    convs = (
+        conversions.where(
+            F.col(JOIN_KEY).isNotNull()
+            & F.col("event_timestamp").isNotNull()
+            & F.col("conversion_type").isNotNull()
+        )
+        .groupBy(F.col(JOIN_KEY).alias("_conv_key"), F.col("event_timestamp").alias("_conv_ts"))
+        .agg(F.count(F.lit(1)).alias("_convs"))
+    )
     pairs = imps.join(convs, F.col(JOIN_KEY) == F.col("_conv_key"), "inner")
     lag_us = F.unix_micros(F.col("_conv_ts")) - F.unix_micros(F.col("_imp_ts"))
     minute = F.floor(lag_us / F.lit(60_000_000)).cast("long").alias("lag_minute")
-    return pairs.groupBy(minute).agg(F.count(F.lit(1)).alias("pairs"))
+    return pairs.groupBy(minute).agg(F.sum(F.col("_imps") * F.col("_convs")).alias("pairs"))
