@@ -128,6 +128,8 @@ def robust_distances(vectors: DataFrame, floor: list[float], steps: int = 4) ->
     """Add ``distance``, the squared robust distance of ``x`` within its ``peers``.
 
     ``x`` is an array of as many numbers as ``floor`` has least deviations.
+    ``groups`` names all groups whose estimate a row takes part in; ``peers`` is
+    the one by which it is judged, and may be wider than the rows judged by it.
     The estimate starts at the medians. Each concentration step takes the
     three quarters of a group that lie nearest to the last estimate and
     computes mean and covariance from them. Distances are scaled so that
@@ -136,21 +138,27 @@ def robust_distances(vectors: DataFrame, floor: list[float], steps: int = 4) ->
     """
     size = len(floor)
     fit = F.pandas_udf(lambda m, n: _inverse(m, n, size, np.asarray(floor)), "array<double>")
-    middle = vectors.groupBy("peers").agg(*[F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(size)])
+    sample = vectors.select(F.explode("groups").alias("peers"), "x")
+    middle = sample.groupBy("peers").agg(*[F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(size)])
     start = [F.lit(1 / s**2 if i == j else 0.0) for i, s in enumerate(floor) for j in range(size)]
     fits = middle.select("peers", F.array(*[F.col(f"m{i}") for i in range(size)], *start).alias("fit"))
     products = [F.col("x")[i] for i in range(size)]
     products += [F.col("x")[i] * F.col("x")[j] for i in range(size) for j in range(i, size)]
     for _ in range(steps):
-        measured = vectors.join(fits, "peers").select("peers", "x", _distance(size).alias("d"))
+        measured = sample.join(fits, "peers").select("peers", "x", _distance(size).alias("d"))
         limits = measured.groupBy("peers").agg(F.percentile_approx("d", CORE_SHARE).alias("limit"))
         core = measured.join(limits, "peers").where("d <= limit")
         sums = core.groupBy("peers").agg(
             F.array(*[F.sum(p) for p in products]).alias("moments"), F.count("*").cast("double").alias("n")
         )
         fits = sums.select("peers", fit("moments", "n").alias("fit")).checkpoint()
+    scale = (
+        sample.join(fits, "peers")
+        .select("peers", _distance(size).alias("d"))
+        .groupBy("peers")
+        .agg(F.percentile_approx("d", 0.5).alias("middle"))
+    )
     measured = vectors.join(fits, "peers").withColumn("d", _distance(size)).drop("fit")
-    scale = measured.groupBy("peers").agg(F.percentile_approx("d", 0.5).alias("middle"))
     # The median may only widen the distances' unit: in a group tighter than the
     # least deviations it is smaller, and shrinking the unit would undo them.
     unit = F.greatest(F.lit(1.0), F.col("middle") / _chi_square(size, 0.5))
@@ -168,8 +176,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     than a fifth of the words lie in repeated five-word windows; ``distance``
     is NULL for them. Others are kept unless their distance passes the limit
     that one normally distributed document in a billion would pass. Sources
-    with fewer than 500 such documents are judged with their whole language,
-    and small languages with all documents. NULL texts count as empty, NULL
+    with fewer than 500 such documents are judged by the estimate of their whole
+    language, large sources included, and small languages by that of all documents. NULL texts count as empty, NULL
     languages and sources form a group like any other, repeated rows stay.
     """
     keys = "doc_id long, lang string, source string, "
@@ -181,21 +189,32 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     passed = counted.where("NOT base_failed")
     sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    languages = sizes.groupBy(F.col("lang").alias("language")).agg(F.sum("n").alias("n_lang"))
-    peers = (
-        F.when(F.col("n") >= MIN_GROUP, F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"}))
-        .when(F.col("n_lang") >= MIN_GROUP, F.to_json(F.struct("lang"), {"ignoreNullFields": "false"}))
-        .otherwise("{}")
+    languages = sizes.groupBy(F.col("lang").alias("language")).agg(
+        F.sum("n").alias("n_lang"), F.min("n").alias("least_source")
+    )
+    table = languages.agg(F.min("n_lang").alias("least_language"))
+    of_source = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})
+    of_language = F.to_json(F.struct("lang"), {"ignoreNullFields": "false"})
+    own, whole = F.col("n") >= MIN_GROUP, F.col("n_lang") >= MIN_GROUP
+    peers = F.when(own, of_source).when(whole, of_language).otherwise("{}")
+    # A wider group is estimated only where some small source is judged by it.
+    estimated = F.array_compact(
+        F.array(
+            F.when(own, of_source),
+            F.when(whole & (F.col("least_source") < MIN_GROUP), of_language),
+            F.when(F.col("least_language") < MIN_GROUP, "{}"),
+        )
     )
     groups = (
         sizes.join(languages, F.col("lang").eqNullSafe(F.col("language")))
-        .select("lang", "source", peers.alias("peers"))
+        .crossJoin(table)
+        .select("lang", "source", peers.alias("peers"), estimated.alias("groups"))
         .checkpoint()
     )
     rows, marks = passed.alias("r"), groups.alias("g")
     same = F.col("r.lang").eqNullSafe(F.col("g.lang")) & F.col("r.source").eqNullSafe(F.col("g.source"))
     vector = F.array(*[make(F.col).cast("double") for make, _ in _FEATURES.values()])
-    vectors = rows.join(marks, same).select("r.*", "peers", vector.alias("x"))
+    vectors = rows.join(marks, same).select("r.*", "peers", "groups", vector.alias("x"))
     judged = robust_distances(vectors, [least for _, least in _FEATURES.values()])
     limit = _chi_square(len(_FEATURES), 1 - TAIL)
     judged = judged.withColumn("kept", F.col("distance") <= limit)

@@ -145,6 +145,17 @@ def test_quality(spark, docs, empty):
     assert quality_verdicts(empty).count() == 0
 
 
+def test_quality_judges_small_sources_by_all_documents_of_their_language(spark):
+    shout = " ".join(w.upper() + "!!" for w in words(150))
+    plain = lambda: " ".join(words(RANDOM.randint(60, 200))) + "."
+    rows = [(i, plain(), "en", "large", None) for i in range(700)]
+    rows += [(700, shout, "en", "junk", None), (701, plain(), "en", "good", None)]
+    rows += [(702, shout, "de", "junk", None), (703, plain(), "fr", None, None)]
+    found = {r.doc_id: r.kept for r in quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(found) == len(rows)
+    assert [found[i] for i in range(700, 704)] == [False, True, False, True]
+
+
 def test_packing_round_trip(docs, empty):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     want = Counter((doc, tuple(tokenizer.encode(text or "", add_special_tokens=False).ids) + (1,)) for doc, text, *_ in ROWS)
