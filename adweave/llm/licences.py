@@ -15,9 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 MAX_BETWEEN = 3
+PASSAGE_WORDS = 14
 
 # Identifier and wording of each known sentence.
 SENTENCES = {
+    "apache-terms": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
     "apache-notice": "Licensed under the Apache License, Version 2.0",
     "apache-use": "you may not use this file except in compliance with the License",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
@@ -32,44 +34,135 @@ SENTENCES = {
     "cc-by": "Licensed under CC BY 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
     "rights-reserved": "All rights reserved",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "bsd-names": "may be used to endorse or promote products derived from this software without specific prior written permission",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-old-grant": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "mpl2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "mpl2-title": "Mozilla Public License Version 2.0",
+    "mpl1-terms": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License",
+    "epl2-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "epl1-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software",
 }
 
 # Rule name, licence and the sentences that must follow each other.
 RULES = [
+    ("apache-file-header", "Apache-2.0", ["apache-terms", "apache-copy"]),
+    ("apache-terms", "Apache-2.0", ["apache-terms"]),
+    ("apache-text", "Apache-2.0", ["apache-title"]),
     ("apache-header", "Apache-2.0", ["apache-notice", "apache-use", "apache-copy"]),
     ("apache-notice", "Apache-2.0", ["apache-notice"]),
     ("mit-text", "MIT", ["mit-grant", "as-is"]),
     ("mit-notice", "MIT", ["mit-notice"]),
     ("mit-licensed", "MIT", ["mit-licensed"]),
     ("gpl3-header", "GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
+    ("gpl3-free", "GPL-3.0-or-later", ["gpl-free"]),
     ("gpl3-notice", "GPL-3.0-only", ["gpl3-work"]),
     ("cc-by-nc-notice", "CC-BY-NC-4.0", ["cc-by-nc"]),
     ("cc-by-notice", "CC-BY-4.0", ["cc-by"]),
     ("cc-by-sa-notice", "CC-BY-SA-4.0", ["cc-by-sa"]),
     ("all-rights-reserved", "LicenseRef-all-rights-reserved", ["rights-reserved"]),
+    ("bsd-4-clause", "BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
+    ("bsd-3-clause", "BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("bsd-2-clause", "BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("isc-text", "ISC", ["isc-grant"]),
+    ("isc-old-text", "ISC", ["isc-old-grant"]),
+    ("mpl2-header", "MPL-2.0", ["mpl2-terms"]),
+    ("mpl2-text", "MPL-2.0", ["mpl2-title"]),
+    ("mpl1-header", "MPL-1.1", ["mpl1-terms"]),
+    ("epl2-header", "EPL-2.0", ["epl2-terms"]),
+    ("epl1-header", "EPL-1.0", ["epl1-terms"]),
+    ("boost-text", "BSL-1.0", ["boost-grant"]),
 ]
 
+# The GNU licences share their wording: identifier, name, version, and the date in the title.
+_GNU = [
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+]
+_FOUNDATION = "as published by the Free Software Foundation"
+for _licence, _name, _version, _date in _GNU:
+    _terms, _id = f"under the terms of the {_name}", _licence.lower()
+    for _form, _range, _text in (
+        ("either-later", "or-later", f"{_terms} {_FOUNDATION}, either version {_version} of the License, or (at your option) any later version"),
+        ("later", "or-later", f"{_terms} {_FOUNDATION}, version {_version} of the License, or (at your option) any later version"),
+        ("only", "only", f"{_terms} {_FOUNDATION}, version {_version} of the License"),
+        ("version-only", "only", f"{_terms} version {_version} {_FOUNDATION}"),
+        ("text", "only", f"{_name} Version {_version}, {_date}"),
+    ):
+        SENTENCES[f"{_id}-{_form}"] = _text
+        RULES.append((f"{_id}-{_form}", f"{_licence}-{_range}", [f"{_id}-{_form}"]))
+
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for _terms, _name in _CREATIVE_COMMONS.items():
+    for _article in ("a", "the"):
+        _id = f"cc-{_terms.lower()}-4.0-{_article}"
+        SENTENCES[_id] = f"This work is licensed under {_article} Creative Commons {_name} 4.0 International License"
+        RULES.append((_id, f"CC-{_terms}-4.0", [_id]))
+
 # Every known sentence holds one of these, so texts with none are passed over.
-ANCHORS = ("licen", "permission", "warrant", "redistribut", "rights")
+ANCHORS = ("licen", "permission", "warrant", "redistribut", "rights", "acknowledg")
 
-_STOP = re.compile(r"[.!?](?=\s|$)")
+# The stop of "v. 2.0" ends no sentence.
+_STOP = re.compile(r"(?<![^A-Za-z]v)[.!?](?=\s|$)")
 _SIGNS = re.compile(r"[^a-z0-9]+")
+_LATER = re.compile(r" or (at your option )?(any )?(later|newer)\b")
 
 
 def normalised(sentence: str) -> str:
     """Lower-case letters and digits, everything else one blank."""
-    return _SIGNS.sub(" ", sentence.lower()).strip()
+    return _SIGNS.sub(" ", sentence.lower().replace("https:", "http:")).strip()
 
 
 _KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
 
 
+def _wordings(joined: str, begins: dict[int, int], ends: set[int]) -> list[tuple[int, str]]:
+    """Place and identifier of the known wordings in a normalised sentence, less those inside a longer one."""
+    spans = []
+    for words, name in _KNOWN.items():
+        at = joined.find(words)
+        while at >= 0:
+            end = at + len(words)
+            if words.count(" ") + 1 >= PASSAGE_WORDS:
+                whole = (at == 0 or joined[at - 1] == " ") and joined[end : end + 1] in ("", " ")
+            else:
+                whole = at in begins and end in ends
+            if whole and not _LATER.match(joined, end):
+                spans.append((at, end, name))
+            at = joined.find(words, at + 1)
+    return sorted(
+        (at, name)
+        for at, end, name in spans
+        if not any(a <= at and end <= b and b - a > end - at for a, b, _ in spans)
+    )
+
+
 def sentence_ids(text: str) -> list[tuple[int, int, str]]:
     """``number, offset, identifier`` of each known sentence, in order.
 
     A sentence ends at a stop before white space. Line breaks inside it are
     blanks, yet a known sentence may also begin at any line of it, as below a
-    heading without a stop, and end with a line.
+    heading without a stop, and end with a line. Wordings of 14 words and more
+    are unmistakable and may stand anywhere in a sentence, as in a text whose
+    line breaks are lost; their offset is that of the line.
     """
     found, start = [], 0
     for number, stop in enumerate([*(m.start() for m in _STOP.finditer(text)), len(text)]):
@@ -84,10 +177,8 @@ def sentence_ids(text: str) -> list[tuple[int, int, str]]:
                     joined += words
                 offset += len(line) + 1
             ends = {at - 1 for at in begins} | {len(joined)}
-            for at, offset in begins.items():
-                for words, name in _KNOWN.items():
-                    if joined.startswith(words, at) and at + len(words) in ends:
-                        found.append((number, offset, name))
+            for at, name in _wordings(joined, begins, ends):
+                found.append((number, begins[max(b for b in begins if b <= at)], name))
         start = stop + 1
     return found
 
@@ -116,7 +207,8 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     """One row ``doc_id, licence, rule, position, sentences`` per licence rule met in a document.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored.
-    ``position`` is the offset in characters of the first sentence. A document
+    ``position`` is the offset in characters of the first sentence. The full text
+    of a licence may hold a sample notice, which gives a row of its own. A document
     that names a licence twice gives two rows; NULL and empty texts and those
     without a known licence give none; repeated rows give repeated matches.
     """

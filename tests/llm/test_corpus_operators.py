@@ -220,6 +220,77 @@ def test_licences(docs, empty, spark):
     assert licence_scan(docs).count() == licence_scan(empty).count() == 0
 
 
+APACHE = """# Copyright 2020 Someone
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     https://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+BSD = """Copyright (c) 2020, Someone
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+ADVERTISING = """
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement:
+   This product includes software developed by Someone.
+"""
+NAMES = """
+4. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+GNU = """    This library is free software; you can redistribute it and/or
+    modify it under the terms of the GNU {} Public
+    License as published by the Free Software Foundation; either
+    version {} of the License, or (at your option) any later version."""
+KERNEL = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License version 2 as
+ * published by the Free Software Foundation."""
+
+
+@pytest.mark.parametrize(
+    ("notice", "licence"),
+    [
+        (APACHE, "Apache-2.0"),
+        (BSD, "BSD-2-Clause"),
+        (BSD + NAMES, "BSD-3-Clause"),
+        (BSD + ADVERTISING + NAMES, "BSD-4-Clause"),
+        (ISC, "ISC"),
+        (MPL, "MPL-2.0"),
+        (GNU.format("General", "2"), "GPL-2.0-or-later"),
+        (GNU.format("General", "3"), "GPL-3.0-or-later"),
+        (GNU.format("Lesser General", "2.1"), "LGPL-2.1-or-later"),
+        (GNU.format("Lesser General", "3"), "LGPL-3.0-or-later"),
+        (GNU.format("Affero General", "3"), "AGPL-3.0-or-later"),
+        (KERNEL, "GPL-2.0-only"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ],
+)
+def test_published_notices_are_recognised(notice, licence):
+    assert [m[1] for m in licence_matches(notice)] == [licence]
+    assert [m[1] for m in licence_matches(" ".join(notice.split()))] == [licence]
+
+
 def test_url_verdicts(spark):
     rules = [AddressRule("allow", "good.com", "/"), AddressRule("block", "bad.com", "/"), AddressRule("allow", "bad.com", "/ok/")]
     urls = ["http://GOOD.com/a", "http://www.bad.com/x?q", "http://bad.com/ok/1", "http://friend.org/", "http://farm.org", None, "none"]
