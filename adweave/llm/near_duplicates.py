@@ -14,8 +14,8 @@ than every component's minimum.
 
 Documents that share a band of components are compared with chosen members of
 that band first, and links are kept only where the exact overlap of the two
-bags reaches the threshold. What these links leave apart in a band of up to
-256 members is then compared in full.
+bags reaches the threshold. What these links leave apart in a band is then
+compared in full, many documents at a time.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
-FULL_BAND = 256
+TILE = 256
+TILE_ITEMS = 4096
 _SHIFT = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
 _STEP = np.uint64(0xD1B54A32D192ED03)
@@ -93,7 +94,6 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 {
                     "doc_id": batch["doc_id"].iloc[first : first + block.n].to_numpy(),
                     "bag": [f"{a:016x}{b:016x}" if f else None for a, b, f in zip(*sums.tolist(), filled)],
-                    "size": np.bincount(owner, weights=copies, minlength=block.n).astype(np.int64),
                     "bands": [row if f else None for row, f in zip(bands.view(np.int64), filled)],
                 }
             )
@@ -154,11 +154,9 @@ def near_duplicate_classes(docs: DataFrame, rounds: int = 2) -> DataFrame:
     band is compared with one chosen by hash, another for each band; in later
     rounds with the most linked document of the band, the centre of a large
     group of edits. These comparisons grow with the number of documents and
-    join nearly all of a group. In bands of up to ``FULL_BAND`` members,
-    documents still outside the largest class are then compared with every
-    member that belongs to another class and is of a fitting size. In larger
-    bands a document can stay apart that is linked to a few edits of a text but
-    neither to the text's centre nor to another chosen member.
+    join nearly all of a group. Documents still outside the largest class of a
+    band are then compared with every member that belongs to another class, so
+    no link between two documents of a band is lost.
 
     Texts without a word (NULL, empty, white space) are copies of nothing and
     form a class each. A text of fewer than five words is one shingle. Rows
@@ -166,19 +164,19 @@ def near_duplicate_classes(docs: DataFrame, rounds: int = 2) -> DataFrame:
     Repeated rows stay repeated and share a class.
     """
     plain = docs.select("doc_id", "text")
-    signed = plain.mapInPandas(_signed, "doc_id long, bag string, size long, bands array<long>").checkpoint()
+    signed = plain.mapInPandas(_signed, "doc_id long, bag string, bands array<long>").checkpoint()
     bags = (
         signed.where("bag IS NOT NULL")
         .groupBy("bag")
-        .agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
     )
-    placed = bags.where("id IS NOT NULL").select("id", "size", F.posexplode("bands").alias("band", "key"))
+    placed = bags.where("id IS NOT NULL").select("id", F.posexplode("bands").alias("band", "key"))
     buckets = (
         placed.groupBy("band", "key")
         .agg(F.min_by("id", F.xxhash64("id", "band")).alias("a"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    members = placed.join(buckets, ["band", "key"]).select("band", "key", "a", F.col("id").alias("b"), "size").checkpoint()
+    members = placed.join(buckets, ["band", "key"]).select("band", "key", "a", F.col("id").alias("b")).checkpoint()
     needed = members.select(F.col("b").alias("doc_id")).distinct()
     texts = plain.join(needed, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
 
@@ -194,7 +192,7 @@ def near_duplicate_classes(docs: DataFrame, rounds: int = 2) -> DataFrame:
         seen = seen.unionByName(more)
 
     classes = connected_components(links)
-    late = _verified(_left_apart(members, classes).join(seen, ["a", "b"], "left_anti"), texts).checkpoint()
+    late = _left_apart(members, classes, texts).dropDuplicates(["a", "b"]).checkpoint()
     if not late.isEmpty():
         links = links.unionByName(late)
         classes = connected_components(links)
@@ -218,29 +216,84 @@ def _pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _left_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of one band in two classes, less those whose sizes alone rule a link out.
+def _left_apart(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b, similarity`` between the classes that share a band.
 
-    One of the two is outside the largest class of the band, so a band that
-    forms one class gives no pair. Bands of over ``FULL_BAND`` members are left
-    out, so the pairs grow with the number of documents.
+    Of two classes one at least is not the largest of the band, so a band that
+    forms one class costs nothing. In others every document outside the largest
+    class meets all members. Both sides are dealt into parts of about
+    ``TILE`` documents and each pair of parts is compared in one go, so a large
+    band is spread over many tasks and a text is sent once for each part it
+    meets, not once for each document.
     """
     known = classes.select(F.col("id").alias("b"), "component")
-    placed = members.join(known, "b", "left").select("band", "key", "b", "size", F.coalesce("component", "b").alias("class"))
-    largest = (
+    placed = members.join(known, "b", "left").select("band", "key", "b", F.coalesce("component", "b").alias("class"))
+    split = (
         placed.groupBy("band", "key", "class")
         .agg(F.count("*").alias("n"))
         .groupBy("band", "key")
-        .agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"), F.sum("n").alias("members"))
-        .where(f"classes > 1 AND members <= {FULL_BAND}")
-        .select("band", "key", "largest")
+        .agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.max("n").alias("most"), F.sum("n").alias("n"))
+        .where("most < n")
+        .select(
+            "band", "key", "largest",
+            F.ceil((F.col("n") - F.col("most")) / TILE).cast("int").alias("rows"),
+            F.ceil(F.col("n") / TILE).cast("int").alias("columns"),
+        )
     )
-    split = placed.join(largest, ["band", "key"])
-    outside = split.where("class <> largest").select(
-        "band", "key", F.col("b").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a")
+    dealt = placed.join(split, ["band", "key"])
+    part = lambda count: F.pmod(F.xxhash64("b"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    keys = ["band", "key", "b", "class"]
+    outside = dealt.where("class <> largest").withColumn("row", part("rows"))
+    tiles = outside.select(*keys, "row", every("columns").alias("column"), F.lit(True).alias("outside")).unionByName(
+        dealt.withColumn("column", part("columns")).select(*keys, every("rows").alias("row"), "column", F.lit(False).alias("outside"))
     )
-    fitting = F.least("size", "size_a") / F.greatest("size", "size_a") >= SIMILARITY
-    return _pairs(outside.join(split, ["band", "key"]).where(F.col("class") != F.col("class_a")).where(fitting))
+    return (
+        tiles.join(texts.withColumnRenamed("doc_id", "b"), "b")
+        .groupBy("band", "key", "row", "column")
+        .applyInPandas(_tile_links, "a long, b long, similarity double")
+    )
+
+
+def _tile_links(tile: pd.DataFrame) -> pd.DataFrame:
+    """One link from each document outside the largest class to each other class, if there is any."""
+    owners, items = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for first, run in blocks(tile["text"]):
+        owner, found, copies = _bags(TextBlock(run))
+        # The second copy of a shingle is an item of its own, so shared items count shared copies.
+        at = np.repeat(np.arange(len(found)), copies)
+        copy = np.arange(len(at)) - np.repeat(np.cumsum(copies) - copies, copies)
+        owners.append(owner[at] + first)
+        items.append(mix(found[at] + copy.astype(np.uint64) * _STEP))
+    owner, item = np.concatenate(owners), np.concatenate(items)
+    size = np.bincount(owner, minlength=len(tile))
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    again = item[1:] == item[:-1]
+    common = np.concatenate(([False], again)) | np.concatenate((again, [False]))
+    owner, item = owner[common], item[common]
+    item = np.cumsum(np.concatenate(([0], item[1:] != item[:-1]))) if len(item) else item.astype(np.int64)
+
+    side = tile["outside"].to_numpy(dtype=bool)
+    rows, columns = np.flatnonzero(side), np.flatnonzero(~side)
+    place = np.where(side, np.cumsum(side), np.cumsum(~side)) - 1
+    shared = np.zeros((len(rows), len(columns)), dtype=np.float32)
+    for low in range(0, int(item.max(initial=-1)) + 1, TILE_ITEMS):
+        start, stop = np.searchsorted(item, (low, low + TILE_ITEMS))
+        who, what = owner[start:stop], item[start:stop] - low
+        width = int(what[-1]) + 1
+        left, right = np.zeros((len(rows), width), np.float32), np.zeros((len(columns), width), np.float32)
+        left[place[who[side[who]]], what[side[who]]] = 1
+        right[place[who[~side[who]]], what[~side[who]]] = 1
+        shared += left @ right.T
+    shared = shared.astype(np.float64)
+    similarity = shared / np.maximum(size[rows][:, None] + size[columns] - shared, 1)
+    group = tile["class"].to_numpy()
+    i, j = np.nonzero((similarity >= SIMILARITY) & (group[rows][:, None] != group[columns]))
+    ids = tile["b"].to_numpy()
+    one, other = ids[rows[i]], ids[columns[j]]
+    links = pd.DataFrame({"a": np.minimum(one, other), "b": np.maximum(one, other), "similarity": similarity[i, j]})
+    return links[~pd.DataFrame({"one": one, "class": group[columns[j]]}).duplicated().to_numpy()]
 
 
 def first_of_each_class(docs: DataFrame) -> DataFrame:

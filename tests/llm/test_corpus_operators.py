@@ -97,6 +97,22 @@ def test_near_duplicates_lose_no_link_of_a_group(spark, copies, most_edits):
     assert not across
 
 
+def test_near_duplicates_join_a_large_group_through_any_member(spark):
+    base = words(150)
+
+    def changed(places):
+        return " ".join(f"new{places}{i}" if i in places else w for i, w in enumerate(base))
+
+    texts = [" ".join([*base[:-1], f"end{i}"]) for i in range(400)]
+    # The second text of each pair is similar enough to the first only.
+    for k in range(40):
+        one, *more = random.Random(k).sample(range(10, 140, 6), 4)
+        first = changed((one,)).split()
+        texts += [" ".join(first), " ".join(f"more{k}" if i in more else w for i, w in enumerate(first))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicate_classes(rows).collect()} == {0}
+
+
 def test_repeats_equal_brute_force(docs, empty):
     got = {r.doc_id: r for r in removed_repeats(docs).collect()}
     seen: dict[bytes, int] = {}
