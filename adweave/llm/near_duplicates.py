@@ -142,12 +142,12 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, rounds: int = 2) -> DataFrame:
-    """One row ``doc_id, class_id, n_links`` per document.
+    """One row ``doc_id, class_id, n_links_used`` per document.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored.
     ``class_id`` is the smallest doc_id of the documents reached through links
-    of at least 0.8 weighted Jaccard similarity; ``n_links`` counts the
-    distinct other texts to which the document's text was found linked.
+    of at least 0.8 weighted Jaccard similarity; ``n_links_used`` counts the
+    links of the document's text that served to form the class, not all it has.
 
     Documents with equal bags are first folded into one, so thousands of
     copies cost one signature row each. In the first round each document of a
@@ -196,15 +196,15 @@ def near_duplicate_classes(docs: DataFrame, rounds: int = 2) -> DataFrame:
     if not late.isEmpty():
         links = links.unionByName(late)
         classes = connected_components(links)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links_used"))
     folded = (
         bags.select("bag", "id")
         .join(classes, "id", "left")
         .join(degrees, "id", "left")
-        .select("bag", F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("bag", F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links_used", F.lit(0)).alias("n_links_used"))
     )
     return signed.select("doc_id", "bag").join(folded, "bag", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links_used", F.lit(0)).alias("n_links_used")
     )
 
 

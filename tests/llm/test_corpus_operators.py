@@ -65,7 +65,9 @@ def empty(spark):
 
 
 def test_near_duplicates(docs, empty):
-    rows = near_duplicate_classes(docs).collect()
+    classes = near_duplicate_classes(docs)
+    assert classes.columns == ["doc_id", "class_id", "n_links_used"]
+    rows = classes.collect()
     found = {r.doc_id: r.class_id for r in rows}
     assert len(rows) == len(ROWS)
     assert found[1] == found[2] == found[3] == 1
