@@ -13,7 +13,9 @@ the text fifty times over, so the work is narrowed first:
    anchor can cover are cut out. Equal cuts are folded into one.
 3. Cuts with the same anchor meet in a run-length compressed Burrows-Wheeler
    index, through which each cut is streamed; it reports the smallest document
-   for every 50 bytes.
+   for every 50 bytes. An anchor with over 2 MB of different cuts would make
+   that index too large; its cuts are compared by the hashes of all their
+   50-byte strings instead, which Spark groups over many tasks.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 SIDE_BYTES = (MATCH_BYTES - ANCHOR_BYTES) // 2
 INDEX_BYTES = 1 << 18
+HOT_BYTES = 1 << 21
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -131,6 +134,33 @@ def _streamed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield indexed(pd.concat(waiting, ignore_index=True))
 
 
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hash and place of every 50-byte string of each cut."""
+    for batch in batches:
+        if len(batch):
+            block = TextBlock([bytes(cut) for cut in batch["cut"]])
+            count = block.ends - block.starts - MATCH_BYTES + 1
+            owner = np.repeat(np.arange(block.n), count)
+            at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+            start = block.starts[owner] + at
+            keys = {c: batch[c].to_numpy()[owner] for c in ("cut_key", "first_id")}
+            yield pd.DataFrame({"string": block.hashes(start, start + MATCH_BYTES).view(np.int64), **keys, "at": at})
+
+
+def _grouped(cuts: DataFrame) -> DataFrame:
+    """The same rows as from :func:`_streamed`, found without an index."""
+    strings = cuts.select("cut_key", "first_id", "cut").mapInPandas(
+        _strings, "string long, cut_key long, first_id long, at long"
+    )
+    least = strings.groupBy("string").agg(F.min("first_id").alias("least"))
+    span = F.struct(F.col("at").alias("low"), (F.col("at") + MATCH_BYTES).alias("high"))
+    return (
+        strings.join(least, "string")
+        .groupBy("cut_key", "first_id")
+        .agg(F.collect_list(F.when(F.col("least") < F.col("first_id"), span)).alias("spans"))
+    )
+
+
 def _in_two_texts(*keys: str):
     same = Window.partitionBy(*keys)
     return F.min("text_key").over(same) < F.max("text_key").over(same)
@@ -165,10 +195,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ).parquet(folder)
     cuts = docs.sparkSession.read.parquet(folder)
     folded = cuts.groupBy("anchor", "cut_key").agg(F.min("doc_id").alias("first_id"), F.first("cut").alias("cut"))
+    hot = folded.groupBy("anchor").agg(F.sum(F.length("cut")).alias("size")).where(f"size > {HOT_BYTES}").select("anchor").checkpoint()
     streamed = (
-        folded.repartition("anchor")
+        folded.join(hot, "anchor", "left_anti")
+        .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInPandas(_streamed, "cut_key long, first_id long, spans array<struct<low:long,high:long>>")
+        .unionByName(_grouped(folded.join(hot, "anchor", "left_semi")))
     )
     whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.length("cut").cast("long").alias("high")))
     own = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("spans"))

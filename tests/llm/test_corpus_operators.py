@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from adweave.llm import repeats
 from adweave.llm.archives import arc_records, archive_index, read_arc, read_warc, write_warc
 from adweave.llm.contamination import contaminated_documents
 from adweave.llm.licences import ANCHORS, SENTENCES, licence_matches, licence_scan, normalised
@@ -115,7 +116,9 @@ def test_near_duplicates_join_a_large_group_through_any_member(spark):
     assert {r.class_id for r in near_duplicate_classes(rows).collect()} == {0}
 
 
-def test_repeats_equal_brute_force(docs, empty):
+@pytest.mark.parametrize("hot_bytes", [0, repeats.HOT_BYTES])
+def test_repeats_equal_brute_force(docs, empty, monkeypatch, hot_bytes):
+    monkeypatch.setattr(repeats, "HOT_BYTES", hot_bytes)
     got = {r.doc_id: r for r in removed_repeats(docs).collect()}
     seen: dict[bytes, int] = {}
     for doc, text, *_ in sorted((r for r in ROWS if r[0] is not None), key=lambda r: r[0]):
