@@ -7,13 +7,15 @@ Tokenizer files are looked up in the folder named by ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.llm import contamination, licences, near_duplicates, outliers, packing, repeats, toxicity
+from adweave.llm import centroids, contamination, licences, near_duplicates, outliers, packing, repeats, shards, toxicity
 from adweave.llm.textblock import use_small_batches
+from adweave.session import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -73,3 +75,26 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices and texts found in documents."""
     return licences.licence_scan(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding, how far it lies from the centroid, and the centroid's digest."""
+    found = centroids.cluster_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    rows = [(i, found.inertia[i], sum(found.inertia), digest) for i, digest in enumerate(digests)]
+    summary = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.members.join(F.broadcast(summary), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and place of each document after a random shuffle into 16 shards of equal row count."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    folder = new_work_dir(spark, "shards")
+    shards.write_shuffled(docs, folder)
+    text = F.coalesce("text", F.lit(""))
+    return shards.read_shards(docs, folder).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
