@@ -41,7 +41,7 @@ def write_shuffled(docs: DataFrame, folder: str, shards: int = 16, seed: int = 0
     before = dealt.groupBy("_bucket").agg(F.count("*").alias("n")).select(
         "_bucket", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("_before")
     )
-    schema = StructType(docs.schema.fields).add("shard", IntegerType()).add("slot", LongType())
+    schema = StructType([*docs.schema.fields]).add("shard", IntegerType()).add("slot", LongType())
 
     def shuffle(bucket: pa.Table) -> pa.Table:
         number, first = bucket["_bucket"][0].as_py(), bucket["_before"][0].as_py()
@@ -59,5 +59,5 @@ def write_shuffled(docs: DataFrame, folder: str, shards: int = 16, seed: int = 0
 
 def read_shards(docs: DataFrame, folder: str) -> DataFrame:
     """The shards that :func:`write_shuffled` made of ``docs``, with ``shard`` and ``slot``."""
-    schema = StructType(docs.drop(*_PLACES).schema.fields).add("slot", LongType()).add("shard", IntegerType())
+    schema = StructType([*docs.drop(*_PLACES).schema.fields]).add("slot", LongType()).add("shard", IntegerType())
     return docs.sparkSession.read.schema(schema).parquet(folder)
