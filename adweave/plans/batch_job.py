@@ -37,8 +37,8 @@ from adweave.schemas import (
     IMPRESSION_SCHEMA,
     IMPRESSIONS_FEED,
 )
-from adweave.session import new_work_dir, remove_own_folder, use_utc
-from adweave.sinks.writers import DEFAULT_FORMAT, stream_folder, write_report, write_report_counted
+from adweave.session import new_work_dir, path_exists, remove_own_folder, use_utc
+from adweave.sinks.writers import DEFAULT_FORMAT, FILE_FORMATS, stream_folder, write_report, write_report_counted
 from adweave.sources.feeds import Feeds
 from adweave.sources.reports import read_report
 
@@ -173,10 +173,16 @@ def run_batch_reports(
 
     ``write_mode='append'`` accumulates runs;
     ``'overwrite'`` replaces each table, partitions included, so a rerun
-    after a failure leaves exactly one run's rows. All six reports carry
-    the same ``updated_ts`` (``as_of``, default: now).
+    after a failure leaves exactly one run's rows. It is refused, before
+    anything is read, where streams have added rows to a table: they belong to
+    a running job with its checkpoint, and readers would see them beside the new
+    ones. All six reports carry the same ``updated_ts`` (``as_of``, default: now).
     """
     use_utc(spark)
+    if write_mode == "overwrite" and fmt in FILE_FORMATS:
+        for _, path in outputs.items():
+            if path_exists(spark, stream_folder(path)):
+                raise ValueError(f"streams have written to {path}: append to it, or name new output folders")
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
     root = checkpoint_root.rstrip("/")
     run_dir = new_work_dir(spark, "batch-run", root)
@@ -228,9 +234,18 @@ def _write_reports(
         "website_conversion_rate": reports.website_conversion_rate(staged, as_of=as_of),
         "user_performance": reports.user_performance(staged, as_of=as_of),
     }
-    # The six writes are independent jobs: submitting them together lets the
-    # small ones run beside the largest instead of after it. Each table is
-    # written whole or fails on its own; a failure does not undo the others.
+    return write_tables(tables, outputs, write_mode, fmt), {name: table.schema for name, table in tables.items()}
+
+
+def write_tables(
+    tables: dict[str, DataFrame], outputs: ReportPaths, write_mode: str = "append", fmt: str = DEFAULT_FORMAT
+) -> dict[str, int]:
+    """Write the report tables, partitioned as declared; return the rows written to each.
+
+    The writes are independent jobs: submitting them together lets the small
+    ones run beside the largest instead of after it. Each table is written
+    whole or fails on its own; a failure does not undo the others.
+    """
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         futures = {
             name: pool.submit(
@@ -239,5 +254,4 @@ def _write_reports(
             for name, path in outputs.items()
         }
         wait(list(futures.values()))
-    written = {name: future.result() for name, future in futures.items()}
-    return written, {name: table.schema for name, table in tables.items()}
+    return {name: future.result() for name, future in futures.items()}
