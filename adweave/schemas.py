@@ -65,14 +65,25 @@ BID_REQUEST_SCHEMA = StructType(
     ]
 )
 
-# (table name, feed name, declared schema) for the three feeds, in the
-# order the job validates them.
-FEEDS = (
-    (IMPRESSIONS_TABLE, IMPRESSIONS_FEED, IMPRESSION_SCHEMA),
-    (CONVERSIONS_TABLE, CONVERSIONS_FEED, CONVERSION_SCHEMA),
-    (BID_REQUESTS_TABLE, BID_REQUESTS_FEED, BID_REQUEST_SCHEMA),
+# Clicks on ads, which the reports do not read but the click queries do.
+CLICKS_TABLE = "ad_clicks"
+CLICK_SCHEMA = StructType(
+    [
+        StructField("user_id", StringType(), True),
+        StructField("ad_creative_id", StringType(), True),
+        StructField("event_timestamp", TimestampType(), True),
+        StructField("bid_req_id", StringType(), True),
+    ]
 )
 
+# Declared schemas by table name, for work that treats all feeds alike.
+TABLE_SCHEMAS = {
+    BID_REQUESTS_TABLE: BID_REQUEST_SCHEMA,
+    IMPRESSIONS_TABLE: IMPRESSION_SCHEMA,
+    CONVERSIONS_TABLE: CONVERSION_SCHEMA,
+    CLICKS_TABLE: CLICK_SCHEMA,
+}
+
 # Standard names of the event-time columns after cleaning.
 IMPRESSION_TS = "ad_impressions_ts"
 CONVERSION_TS = "conversions_ts_est"

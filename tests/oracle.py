@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-FEED_TABLES = ("ad_impressions", "conversions", "bid_requests")
+FEED_TABLES = ("ad_impressions", "conversions", "bid_requests", "ad_clicks")
 
 
 def _norm(value, sort_lists: bool):

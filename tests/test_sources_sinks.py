@@ -6,14 +6,15 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from adweave.operators import cleaning, joins
 from adweave.plans import reports
 from adweave.plans.batch_job import ReportPaths, run_batch_reports
 from adweave.schemas import BID_REQUEST_SCHEMA, CONVERSION_SCHEMA, IMPRESSION_SCHEMA
-from adweave.sinks.writers import write_partitioned, write_table
-from adweave.sources.feeds import ingest_feeds, scan_csv, scan_json
+from adweave.sinks.writers import stream_folder, write_partitioned, write_table
+from adweave.sources.feeds import ingest_feeds, read_feed_tables, scan_csv, scan_json
 from tests import frames
 
 
@@ -148,3 +149,14 @@ def test_batch_job_writes_query_results_and_reruns_cleanly(spark, scratch_dir):
     assert user.select(F.countDistinct("updated_ts")).first()[0] == 1
     leftovers = [p for p in os.listdir(f"{scratch_dir}/ck") if p.startswith("adweave-")]
     assert leftovers == []
+
+
+def test_overwrite_is_refused_beside_streamed_rows(spark, sf001, scratch_dir):
+    names = ("avg_spent", "user", "funnel", "campaign_ctr", "website_conversion_rate", "user_performance")
+    outputs = ReportPaths(**{name: f"{scratch_dir}/{name}" for name in names})
+    spark.range(1).write.parquet(stream_folder(outputs.user))
+    with pytest.raises(ValueError, match="streams have written"):
+        run_batch_reports(
+            spark, read_feed_tables(spark, sf001), outputs, checkpoint_root=f"{scratch_dir}/c", write_mode="overwrite"
+        )
+    assert not os.path.exists(f"{scratch_dir}/c")
