@@ -1,9 +1,11 @@
 """Toxicity scores by the nearest labelled examples.
 
 Texts are compared by TF-IDF cosine over pieces of words. Labelled rows first
-choose the pieces: among all five-letter pieces, those whose presence says most
-about the label (chi-square). Word beginnings and ends count as letters, so
-compounds and inflected forms share pieces with the words they derive from.
+choose the pieces: all five-letter pieces that toxic texts hold more often than
+chance explains (chi-square). Word beginnings and ends count as letters, so
+compounds and inflected forms share pieces with the words they derive from. All
+words together are one more term of small weight; it tells a long text that holds a
+piece once, by chance, from one that is full of them.
 
 The examples form an inverted index whose postings are cut into blocks of
 neighbouring examples, each with the largest weight that a piece has in it. A
@@ -28,9 +30,11 @@ from pyspark.sql import functions as F
 
 PIECE = 5
 MAX_EXAMPLES = 8_000
-MAX_PIECES = 800
 MIN_TEXTS = 4
-NEIGHBOURS = 15
+# Chi-square of a piece; chance alone gets this far in one of 100,000 pieces.
+EVIDENCE = 20
+WORD_WEIGHT = 0.1
+NEIGHBOURS = 9
 BLOCK = 64
 THRESHOLD = 0.7
 
@@ -73,16 +77,23 @@ class Vocabulary:
         return {"pieces": self.pieces, "idf": self.idf, "_finder": None}
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Piece numbers, ascending, and TF-IDF weights of unit length."""
+        """Piece numbers, ascending, and TF-IDF weights of unit length; none for a text without pieces.
+
+        The number after the last piece stands for all words.
+        """
         if self._finder is None:
             self._finder = ahocorasick.Automaton()
             for i, piece in enumerate(self.pieces):
                 self._finder.add_word(piece, i)
             self._finder.make_automaton()
-        counts = Counter(i for _, i in self._finder.iter(_plain(text))) if self.pieces else {}
-        terms = np.array(sorted(counts), dtype=np.int64)
-        weights = (1 + np.log([counts[t] for t in terms])) * self.idf[terms] if len(terms) else np.empty(0)
-        return terms, weights / np.sqrt((weights**2).sum()) if len(terms) else weights
+        plain = _plain(text)
+        counts = Counter(i for _, i in self._finder.iter(plain)) if self.pieces else {}
+        if not counts:
+            return np.empty(0, dtype=np.int64), np.empty(0)
+        found = np.array(sorted(counts), dtype=np.int64)
+        weights = np.array([counts[i] for i in found.tolist()]) * self.idf[found]
+        weights = np.append(weights, WORD_WEIGHT * len(plain.split()))
+        return np.append(found, len(self.pieces)), weights / np.sqrt((weights**2).sum())
 
 
 @dataclass
@@ -160,16 +171,29 @@ def _rising(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.array([g[0] for g in groups]), np.array([(g[1] + 0.01) / (g[2] + 0.02) for g in groups])
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, text, label`` of at most ``MAX_EXAMPLES`` (8,000) rows that teach.
+
+    Rows of ``labels`` (``doc_id``, ``toxic``) without a label of 0 or 1 or without a
+    document are left out, and so is the held-out third: a document whose id, as
+    text, has a CRC-32 that leaves 1 when divided by 3. It never helps to score
+    itself or others. The rows are drawn by a hash of the id, among ids alone; only
+    the texts of those drawn are then picked out of the table.
+    """
+    teach = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
+    teach = teach.select("doc_id", F.col("toxic").cast("int").alias("label"))
+    drawn = teach.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
 def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     """A model from labelled texts: ``doc_id, text, label`` with a label of 0 or 1.
 
-    The model is fitted on at most ``MAX_EXAMPLES`` (8,000) rows, chosen by a
-    hash of the text so that every language and source is represented; this
-    bound keeps the index at 25 megabytes. Rows without a label are left
-    out. Without any labelled row every score is 0.5.
+    :func:`labelled_examples` bounds their number, and with it the index. Texts stay
+    on the executors; the driver gets their vectors. Without any labelled row every
+    score is 0.5.
     """
-    labelled = examples.where("label IN (0, 1)").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    sample = labelled.orderBy(F.xxhash64("text", "doc_id"), "doc_id").limit(MAX_EXAMPLES).checkpoint()
+    sample = examples.checkpoint()
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     n = toxic + clean
@@ -183,22 +207,26 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     seen = F.col("t") + F.col("c")
     lean = F.col("t") * (clean - F.col("c")) - F.col("c") * (toxic - F.col("t"))
     power = lean * lean.cast("double") * n / (seen * (n - seen + 1).cast("double") * max(toxic * clean, 1))
-    chosen = counts.select("piece", seen.alias("n"), power.alias("power")).where("power > 10.8")
-    rows = chosen.orderBy(F.desc("power"), "piece").limit(MAX_PIECES).collect()
+    rows = counts.where((lean > 0) & (power > EVIDENCE)).select("piece", seen.alias("n")).orderBy("piece").collect()
 
     idf = np.log((n + 1) / np.array([r["n"] for r in rows], dtype=float)) if rows else np.empty(0)
     vocabulary = Vocabulary([r["piece"] for r in rows], idf)
-    table = sample.select("doc_id", "text", "label").toPandas()
-    vectors = [vocabulary.vector(text) for text in table["text"]]
-    labels = table["label"].to_numpy(dtype=float)
-    silent = np.array([not len(t) for t, _ in vectors], dtype=bool)
+
+    @F.pandas_udf("terms array<long>, weights array<double>")
+    def vector(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([vocabulary.vector(text) for text in texts], columns=["terms", "weights"])
+
+    table = sample.select("doc_id", "label", vector("text").alias("v")).select("doc_id", "label", "v.*").orderBy("doc_id").collect()
+    labels = np.array([r["label"] for r in table], dtype=float)
+    silent = np.array([not r["terms"] for r in table], dtype=bool)
     base = (labels[silent].sum() + 0.5) / (silent.sum() + 1)
     heard = np.flatnonzero(~silent)
-    ids = table["doc_id"].to_numpy()[heard]
-    index = BlockMaxIndex.build([vectors[i] for i in heard], len(rows))
+    vectors = [(np.array(table[i]["terms"]), np.array(table[i]["weights"])) for i in heard]
+    ids = np.array([table[i]["doc_id"] for i in heard], dtype=np.int64)
+    index = BlockMaxIndex.build(vectors, len(rows) + 1)
     model = ToxicityModel(vocabulary, index, labels[heard], ids, float(base), np.zeros(1), np.full(1, float(base)))
     if len(heard):
-        votes = np.array([model._vote(*vectors[i], but=at)[0] for at, i in enumerate(heard)])
+        votes = np.array([model._vote(*v, but=at)[0] for at, v in enumerate(vectors)])
         model.votes, model.scores = _rising(votes, model.labels)
     return model
 
@@ -206,41 +234,22 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row ``doc_id, score, predicted, evidence`` per document.
 
-    ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored.
-    ``predicted`` is 1 from a score of 0.7; ``evidence`` lists the doc_ids of the
-    nearest labelled examples, closest first. Texts that hold none of the
-    model's pieces (NULL and empty ones among them) get the share of toxic ones
-    among such examples and no evidence. The model, bounded in size, goes to
-    every executor once.
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``predicted`` is
+    1 from a score of 0.7; ``evidence`` lists the doc_ids of the nearest labelled
+    examples, closest first, of equally close ones the smaller id. Texts that hold
+    none of the model's pieces (NULL and empty ones among them) get the share of
+    toxic ones among such examples and no evidence. The model, bounded in size, goes
+    to every executor once.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shared.value.score(text) for text in batch["text"]]
-            scores = np.array([s for s, _ in found], dtype=float)
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "score": scores,
-                    "predicted": (scores >= THRESHOLD).astype(int),
-                    "evidence": [e for _, e in found],
-                }
-            )
-
-    return docs.select("doc_id", "text").mapInPandas(
-        judge, "doc_id long, score double, predicted int, evidence array<long>"
-    )
-
+    @F.pandas_udf("score double, evidence array<long>")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.score(text) for text in texts], columns=["score", "evidence"])
 
-def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, label`` of the rows that teach: those outside the held-out third.
-
-    A document is held out if the CRC-32 of its id as text leaves 1 when
-    divided by 3, so it never helps to score itself or others.
-    """
-    teach = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("label"))
-    return docs.select("doc_id", "text").join(teach, "doc_id")
+    return docs.select("doc_id", judge("text").alias("judged")).select(
+        "doc_id", "judged.score", (F.col("judged.score") >= THRESHOLD).cast("int").alias("predicted"), "judged.evidence"
+    )
 
 
 def held_out(doc_id):

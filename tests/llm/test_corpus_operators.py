@@ -22,10 +22,10 @@ from adweave.llm.link_trust import AddressRule, judged_urls
 from adweave.llm.near_duplicates import first_of_each_class, near_duplicate_classes
 from adweave.llm.outliers import quality_verdicts
 from adweave.llm.packing import best_fit_decreasing, packed_matrices, packed_pieces
-from adweave.llm.queries import tokenizer_path
+from adweave.llm.queries import document_toxicity, tokenizer_path
 from adweave.llm.repeats import removed_repeats, without_repeats
 from adweave.llm.runindex import RunLengthIndex
-from adweave.llm.toxicity import fit_toxicity, toxicity_scores, without_toxic
+from adweave.llm.toxicity import BlockMaxIndex, fit_toxicity, toxicity_scores, without_toxic
 
 SCHEMA = "doc_id long, text string, lang string, source string, class_id string"
 RANDOM = random.Random(7)
@@ -232,6 +232,40 @@ def test_toxicity_learns_word_pieces(spark, docs, empty):
     assert toxicity_scores(empty, model).count() == 0
 
 
+def test_nearest_examples_equal_a_full_comparison():
+    rng = np.random.default_rng(8)
+    vectors = []
+    for _ in range(700):
+        terms = np.sort(rng.choice(40, size=rng.integers(1, 6), replace=False))
+        weights = rng.integers(1, 4, len(terms)).astype(float)
+        vectors.append((terms, weights / np.sqrt((weights**2).sum())))
+    index = BlockMaxIndex.build(vectors, 40)
+    table = np.zeros((700, 40), dtype=np.float32)
+    for i, (terms, weights) in enumerate(vectors):
+        table[i, terms] = weights
+    for terms, weights in vectors[:60]:
+        near, cosine = index.nearest(terms, weights, 9)
+        full = np.sort(table[:, terms] @ weights)[::-1][:9]
+        assert np.allclose(cosine, full[: len(cosine)]) and not full[len(cosine) :].any()
+        assert np.allclose(table[near][:, terms] @ weights, cosine)
+
+
+def test_toxicity_keeps_large_ids_beside_missing_ones(spark):
+    examples = spark.createDataFrame([(i, "plain words" + " grumblefoo" * (i % 2), i % 2) for i in range(80)], "doc_id long, text string, label int")
+    table = spark.createDataFrame([(2**60 + 1, "a"), (None, None), (2**60 + 3, "grumblefoo")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in toxicity_scores(table, fit_toxicity(examples)).collect()} == {2**60 + 1, None, 2**60 + 3}
+
+
+def test_held_out_toxic_documents_are_found(spark):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR is not set")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    judged = document_toxicity(spark, folder).where("held_out").join(labels, "doc_id")
+    found = {(r.toxic, r.predicted): r["count"] for r in judged.groupBy("toxic", "predicted").count().collect()}
+    assert found[1, 1] >= 0.9 * (found[1, 1] + found[1, 0]) and found.get((0, 1), 0) <= 5
+
+
 def test_licences(docs, empty, spark):
     assert all(any(a in normalised(s) for a in ANCHORS) for s in SENTENCES.values())
     header = f"Title\n{SENTENCES['gpl-free']}.\nBy someone.\n{SENTENCES['gpl-warranty']}."
