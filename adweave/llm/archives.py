@@ -18,17 +18,35 @@ import hashlib
 import io
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweave.llm.textblock import use_small_batches
+
 _RECORD = (
     "archive string, position long, url string, ip string, date string, content_type string, "
     "http_head binary, payload binary, payload_digest string, item long"
 )
 
 
+class ArcRecord(NamedTuple):
+    """A record of an ARC file, its body parted into HTTP head and payload."""
+
+    archive: str
+    position: int
+    url: str | None
+    ip: str | None
+    date: str | None
+    content_type: str | None
+    http_head: bytes
+    payload: bytes
+    payload_digest: str
+    item: int | None
+
+
 def payload_digest(payload: bytes) -> str:
     """SHA-1 in base32, as web archives write it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -79,6 +97,17 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
             yield position, header, body
 
 
+def _parsed(path: str, content: bytes, item_header: str | None) -> Iterator[ArcRecord]:
+    archive = path.rsplit("/", 1)[-1]
+    for position, header, body in arc_records(content):
+        head, payload = _http_parts(body)
+        item = _header(head, item_header) if item_header else None
+        yield ArcRecord(
+            archive, position, header.get("url"), header.get("ip-address"), header.get("archive-date"),
+            header.get("content-type"), head, payload, payload_digest(payload), int(item) if item else None,
+        )
+
+
 def read_arc(spark: SparkSession, folder: str, item_header: str | None = None) -> DataFrame:
     """Records of all ARC files in a folder, plain or gzipped.
 
@@ -88,88 +117,108 @@ def read_arc(spark: SparkSession, folder: str, item_header: str | None = None) -
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [part.split()[0] for part in _RECORD.split(", ")]
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows, size = [], 0
-                for position, header, body in arc_records(content):
-                    head, payload = _http_parts(body)
-                    item = _header(head, item_header) if item_header else None
-                    rows.append(
-                        (
-                            path.rsplit("/", 1)[-1], position, header.get("url"), header.get("ip-address"),
-                            header.get("archive-date"), header.get("content-type"), head, payload,
-                            payload_digest(payload), int(item) if item else None,
-                        )
-                    )
-                    size += len(body)
-                    if size > 8 << 20:
-                        yield pd.DataFrame(rows, columns=names).astype({"item": "Int64"})
-                        rows, size = [], 0
-                yield pd.DataFrame(rows, columns=names).astype({"item": "Int64"})
+                for rows in _portions(_parsed(path, content, item_header), lambda record: len(record.payload)):
+                    yield pd.DataFrame(rows, columns=ArcRecord._fields).astype({"item": "Int64"})
 
     return _files(spark, folder).mapInPandas(parse, _RECORD)
 
 
+def _portions(items: Iterator, size, limit: int = 8 << 20) -> Iterator[list]:
+    """Runs of items of about ``limit`` bytes in all."""
+    run, total = [], 0
+    for item in items:
+        run.append(item)
+        total += size(item)
+        if total > limit:
+            yield run
+            run, total = [], 0
+    if run:
+        yield run
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file; files arrive one at a time, not thousands to a batch."""
-    return spark.read.format("binaryFile").load(folder).select("path", "content").repartition(F.col("path"))
+    """``path, content``, one row per file; Python gets files one by one where they are large."""
+    use_small_batches(spark)
+    return spark.read.format("binaryFile").load(folder).select("path", "content")
 
 
-def _warc_record(row) -> bytes:
-    revisit = row.first_id is not None
-    stamp = (row.date or "").ljust(14, "0")
-    body = row.http_head if revisit else row.http_head + row.payload
+def _record_id(archive: str, position: int) -> str:
+    return uuid.uuid5(uuid.NAMESPACE_URL, f"{archive}#{position}").urn
+
+
+def _warc_record(record: ArcRecord, first_id: str | None) -> bytes:
+    stamp = (record.date or "").ljust(14, "0")
+    body = record.http_head if first_id else record.http_head + record.payload
     lines = [
         "WARC/1.0",
-        f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <{row.record_id}>",
+        f"WARC-Type: {'revisit' if first_id else 'response'}",
+        f"WARC-Record-ID: <{_record_id(record.archive, record.position)}>",
         f"WARC-Date: {stamp[:4]}-{stamp[4:6]}-{stamp[6:8]}T{stamp[8:10]}:{stamp[10:12]}:{stamp[12:14]}Z",
-        f"WARC-Target-URI: {row.url or ''}",
-        f"WARC-Payload-Digest: sha1:{row.payload_digest}",
-        "Content-Type: application/http; msgtype=response" if row.http_head else f"Content-Type: {row.content_type}",
+        f"WARC-Target-URI: {record.url or ''}",
+        f"WARC-Payload-Digest: sha1:{record.payload_digest}",
+        "Content-Type: application/http; msgtype=response" if record.http_head else f"Content-Type: {record.content_type}",
         f"Content-Length: {len(body)}",
     ]
-    if row.ip:
-        lines.append(f"WARC-IP-Address: {row.ip}")
-    if revisit:
+    if record.ip:
+        lines.append(f"WARC-IP-Address: {record.ip}")
+    if first_id:
         lines.append("WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")
-        lines.append(f"WARC-Refers-To: <{row.first_id}>")
+        lines.append(f"WARC-Refers-To: <{first_id}>")
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body
 
 
-def write_warc(records: DataFrame, folder: str, min_revisit_bytes: int = 0) -> None:
-    """Write ARC records (:func:`read_arc`) as gzipped WARC files.
+def _revisits(spark: SparkSession, folder: str, item_header: str | None, min_bytes: int) -> DataFrame:
+    """``path, links``: for each archive the places of its revisits and of the responses they repeat.
 
-    Among records with equal payloads of at least ``min_revisit_bytes``, the
-    one with the smallest ``item``, then archive and position, is the response;
-    the others become revisits that refer to it and leave the payload out.
+    Payloads are compared by digest; only places, digests and items leave the archives.
     """
 
-    def named(archive: pd.Series, position: pd.Series) -> pd.Series:
-        return pd.Series([uuid.uuid5(uuid.NAMESPACE_URL, f"{a}#{p}").urn for a, p in zip(archive, position)], dtype=object)
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = [
+                    (path, r.archive, r.position, r.payload_digest, r.item)
+                    for r in _parsed(path, content, item_header) if len(r.payload) >= min_bytes
+                ]
+                columns = ["path", "archive", "position", "digest", "item"]
+                yield pd.DataFrame(rows, columns=columns).astype({"item": "Int64"})
+
+    narrow = "path string, archive string, position long, digest string, item long"
+    known = _files(spark, folder).mapInPandas(places, narrow).checkpoint()
+    own = F.struct("archive", "position")
+    order = F.struct(F.col("item").isNull(), "item", "archive", "position")
+    firsts = known.groupBy("digest").agg(F.min_by(own, order).alias("first"))
+    repeated = known.join(firsts, "digest").where(own != F.col("first"))
+    return repeated.groupBy("path").agg(F.collect_list(F.struct("position", "first")).alias("links"))
+
+
+def convert_archives(
+    spark: SparkSession, arc_folder: str, warc_folder: str, item_header: str | None = None, min_revisit_bytes: int = 0
+) -> None:
+    """Write all ARC files of a folder (:func:`read_arc`) as gzipped WARC files.
 
-    known = records.withColumn("record_id", F.pandas_udf(named, "string")("archive", "position"))
-    place = F.struct(F.col("item").isNull(), "item", "archive", "position")
-    firsts = (
-        known.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("payload_digest")
-        .agg(F.min_by("record_id", place).alias("first_id"))
-    )
-    linked = known.join(firsts, "payload_digest", "left").withColumn(
-        "first_id",
-        F.when((F.col("first_id") != F.col("record_id")) & (F.length("payload") >= min_revisit_bytes), F.col("first_id")),
-    )
+    Among records with equal payloads of at least ``min_revisit_bytes``, the
+    one with the smallest ``item``, then archive and position, is the response;
+    the others become revisits that refer to it and leave the payload out. The
+    archives are read twice, first for the digests and then record by record with
+    the links found; no payload is ever sent between tasks.
+    """
+    links = _revisits(spark, arc_folder, item_header, min_revisit_bytes)
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch.astype(object).where(batch.notna(), None)
-            for at in range(0, len(batch), 500):
-                yield pd.DataFrame({"record": [_warc_record(r) for r in batch.iloc[at : at + 500].itertuples()]})
+            for path, content, found in zip(batch["path"], batch["content"], batch["links"]):
+                firsts = {} if found is None else {f["position"]: _record_id(**f["first"]) for f in found}
+                records = (_warc_record(r, firsts.get(r.position)) for r in _parsed(path, content, item_header))
+                for rows in _portions(records, len):
+                    yield pd.DataFrame({"record": rows})
 
+    linked = _files(spark, arc_folder).join(links, "path", "left").mapInPandas(render, "record binary")
     # The text sink writes the bytes as they are; a record ends with two line ends.
-    lines = linked.mapInPandas(render, "record binary").select(F.col("record").cast("string").alias("value"))
-    lines.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder)
+    lines = linked.select(F.col("record").cast("string").alias("value"))
+    lines.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(warc_folder)
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -25,12 +25,13 @@ _powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python tasks 500 at a time instead of 10,000.
+    """Hand texts to Python tasks 500 or 4 megabytes at a time instead of 10,000.
 
     Whole documents are long; at the default, one batch can take more memory
     than all that is computed from it.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from adweave.llm import repeats
-from adweave.llm.archives import arc_records, archive_index, read_arc, read_warc, write_warc
+from adweave.llm.archives import arc_records, archive_index, convert_archives, read_arc, read_warc
 from adweave.llm.contamination import contaminated_documents
 from adweave.llm.licences import ANCHORS, SENTENCES, licence_matches, licence_scan, normalised
 from adweave.llm.link_trust import AddressRule, judged_urls
@@ -373,7 +373,10 @@ def test_archive_conversion(spark, scratch_dir):
         with open(f"{scratch_dir}/arc/{version}.arc", "wb") as file:
             file.write(out)
         assert [h["url"] for _, h, _ in arc_records(out)] == ["http://a.b/x y"] * 3
-    write_warc(read_arc(spark, f"{scratch_dir}/arc", "X-Id"), f"{scratch_dir}/warc")
+    assert {r.item: bytes(r.payload).decode() for r in read_arc(spark, f"{scratch_dir}/arc", "X-Id").collect()} == {
+        10 * version + i: text for version, texts in bodies.items() for i, text in enumerate(texts)
+    }
+    convert_archives(spark, f"{scratch_dir}/arc", f"{scratch_dir}/warc", "X-Id")
     records = read_warc(spark, f"{scratch_dir}/warc", "X-Id")
     found = {r.item: (r.record_type, r.refers_to, r.payload_bytes) for r in archive_index(records).collect()}
     assert found == {
