@@ -115,7 +115,7 @@ def _streamed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         spans: list[list] = [[] for _ in cuts]
         for t, low, high in zip(text[begins].tolist(), at[begins].tolist(), at[lasts].tolist() if len(text) else []):
             spans[t].append((low, high + MATCH_BYTES))
-        return pd.DataFrame({"cut_key": rows["cut_key"], "first_id": first, "spans": spans})
+        return rows[["anchor", "cut_key", "first_id"]].assign(spans=spans)
 
     waiting: list[pd.DataFrame] = []
     size = 0
@@ -143,20 +143,20 @@ def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             owner = np.repeat(np.arange(block.n), count)
             at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
             start = block.starts[owner] + at
-            keys = {c: batch[c].to_numpy()[owner] for c in ("cut_key", "first_id")}
+            keys = {c: batch[c].to_numpy()[owner] for c in ("anchor", "cut_key", "first_id")}
             yield pd.DataFrame({"string": block.hashes(start, start + MATCH_BYTES).view(np.int64), **keys, "at": at})
 
 
 def _grouped(cuts: DataFrame) -> DataFrame:
     """The same rows as from :func:`_streamed`, found without an index."""
-    strings = cuts.select("cut_key", "first_id", "cut").mapInPandas(
-        _strings, "string long, cut_key long, first_id long, at long"
+    strings = cuts.select("anchor", "cut_key", "first_id", "cut").mapInPandas(
+        _strings, "string long, anchor long, cut_key long, first_id long, at long"
     )
     least = strings.groupBy("string").agg(F.min("first_id").alias("least"))
     span = F.struct(F.col("at").alias("low"), (F.col("at") + MATCH_BYTES).alias("high"))
     return (
         strings.join(least, "string")
-        .groupBy("cut_key", "first_id")
+        .groupBy("anchor", "cut_key", "first_id")
         .agg(F.collect_list(F.when(F.col("least") < F.col("first_id"), span)).alias("spans"))
     )
 
@@ -179,7 +179,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = keyed.select("text", "text_key").mapInPandas(_anchored, "anchor long, text_key long, at int, sides int")
     left, right = F.shiftright("sides", 16), F.col("sides").bitwiseAND(0xFFFF)
     met = found.withColumn("met", _in_two_texts("anchor")).where("met").withColumns({"left": left, "right": right})
-    shared = (
+    shared = _staged(
         met.withColumn("alike", _in_two_texts("anchor", "left") | _in_two_texts("anchor", "right"))
         .where("alike")
         .groupBy("text_key")
@@ -188,26 +188,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .select("doc_id", "places")
     )
     found = _by_id(docs).join(shared, "doc_id").mapInPandas(_cuts, "anchor binary, doc_id long, low long, cut binary")
-    # Compressed files take a third of the room of a checkpoint.
-    folder = new_work_dir(docs.sparkSession, "repeats")
-    found.select(F.xxhash64("anchor").alias("anchor"), F.xxhash64("anchor", "cut").alias("cut_key"), "doc_id", "low", "cut").write.option(
-        "compression", "zstd"
-    ).parquet(folder)
-    cuts = docs.sparkSession.read.parquet(folder)
-    folded = cuts.groupBy("anchor", "cut_key").agg(F.min("doc_id").alias("first_id"), F.first("cut").alias("cut"))
+    cuts = _staged(
+        found.select(
+            F.xxhash64("anchor").alias("anchor"), F.xxhash64("anchor", "cut").alias("cut_key"), "doc_id", "low",
+            F.length("cut").alias("size"), "cut",
+        )
+    )
+    keys = ["anchor", "cut_key"]
+    folded = _staged(cuts.groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.first("cut").alias("cut")))
     hot = folded.groupBy("anchor").agg(F.sum(F.length("cut")).alias("size")).where(f"size > {HOT_BYTES}").select("anchor").checkpoint()
     streamed = (
         folded.join(hot, "anchor", "left_anti")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInPandas(_streamed, "cut_key long, first_id long, spans array<struct<low:long,high:long>>")
+        .mapInPandas(_streamed, "anchor long, cut_key long, first_id long, spans array<struct<low:long,high:long>>")
         .unionByName(_grouped(folded.join(hot, "anchor", "left_semi")))
     )
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.length("cut").cast("long").alias("high")))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.col("size").cast("long").alias("high")))
     own = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("spans"))
     moved = F.transform(own, lambda s: F.struct((s["low"] + F.col("low")).alias("low"), (s["high"] + F.col("low")).alias("high")))
-    return (
-        cuts.join(streamed, "cut_key")
+    return _staged(
+        cuts.select(*keys, "doc_id", "low", "size").join(streamed, keys)
         .select("doc_id", moved.alias("spans"))
         .where("size(spans) > 0")
         .groupBy("doc_id")
@@ -215,6 +216,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
 
 
+def _staged(rows: DataFrame) -> DataFrame:
+    """Written to the shared checkpoint folder and read back.
+
+    Each step is then done once, and Spark can drop its shuffle files before the
+    next. Compressed files take a third of the room of a checkpoint.
+    """
+    folder = new_work_dir(rows.sparkSession, "repeats")
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _by_id(docs: DataFrame) -> DataFrame:
     """Texts dealt by id, the same way each time, so that Spark shuffles them once for both joins."""
     return docs.select("doc_id", "text").repartition("doc_id")
