@@ -9,11 +9,16 @@ stretch comes from two prefix sums, followed by a mixing step.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
+# The C library's call for this; not all have one.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
 BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -57,7 +62,9 @@ def blocks(texts: Sequence[str | None], limit: int = BLOCK_BYTES) -> Iterator[tu
     """Cut a column of texts into runs of about ``limit`` bytes, NULL as empty.
 
     Yields the position of a run's first text and the run's encoded texts.
-    A text longer than the limit forms a run of its own.
+    A text longer than the limit forms a run of its own. When all are done, freed
+    memory goes back to the system: Spark keeps Python workers for later steps,
+    beside those that it starts for them.
     """
     run: list[bytes] = []
     first = size = 0
@@ -70,6 +77,15 @@ def blocks(texts: Sequence[str | None], limit: int = BLOCK_BYTES) -> Iterator[tu
         size += len(raw) + 1
     if run:
         yield first, run
+    del run
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return memory that this process has freed but still holds."""
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
 
 
 class TextBlock:
