@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.llm.components import connected_components
-from adweave.llm.textblock import TextBlock, blocks, mix, shingles
+from adweave.llm.textblock import BLOCK_BYTES, TextBlock, blocks, release_memory, mix, shingles
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -107,7 +107,7 @@ def _overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start = 0
         while start < len(joined):
             stop, size = start, 0
-            while stop < len(joined) and (stop == start or size < (4 << 20)):
+            while stop < len(joined) and (stop == start or size < BLOCK_BYTES):
                 size += len(joined[stop]) + len(joined[stop + 1])
                 stop += 2
             block = TextBlock([t.encode("utf-8", "surrogatepass") for t in joined[start:stop]])
@@ -128,6 +128,7 @@ def _overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 }
             )
             start = stop
+        release_memory()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
