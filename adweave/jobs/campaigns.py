@@ -52,6 +52,17 @@ def campaign_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.campaign_click_through(feed_tables(spark, tables_dir).impressions, _clicks(spark, tables_dir))
 
 
+def exposure_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click rate by how often the user had been shown the campaign."""
+    return campaigns.exposure_frequency(feed_tables(spark, tables_dir).impressions, _clicks(spark, tables_dir))
+
+
+def performance_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reach, clicks, conversions and spend by day, campaign and ad format, with all totals."""
+    f = feed_tables(spark, tables_dir)
+    return campaigns.performance_cube(f.impressions, _clicks(spark, tables_dir), f.conversions, f.bids)
+
+
 def click_prediction(spark: SparkSession, tables_dir: str, learn_until: dt.datetime = LEARN_UNTIL) -> DataFrame:
     """The click probability of every auction from ``learn_until`` on, learned from those before."""
     return click_model.click_prediction(feed_tables(spark, tables_dir).impressions, _clicks(spark, tables_dir), learn_until)

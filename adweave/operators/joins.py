@@ -15,7 +15,9 @@ match. In batch they get a salted key from a disjoint key space (a hash
 of the row), so the NULL key, a common hot value, spreads over all
 reducers instead of landing in one, while the impressions are scanned
 only once. Streams instead route those rows around the joins, so they
-are emitted at once and never held in join state.
+are emitted at once and never held in join state. A batch join without a
+lower time bound first looks for auctions with very many conversions or
+bids and deals their rows over many tasks (see ``hot_keys``).
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.scalar import within_tolerance
+from adweave.operators import hot_keys
 from adweave.operators.cleaning import (
     clean_bid_requests,
     clean_conversions,
@@ -144,7 +147,17 @@ def _join_on_probe_key(
     cond = (F.col(_LEFT_KEY) == F.col(_RIGHT_KEY)) & within_tolerance(
         F.col(left_ts), F.col(right_ts), tolerance, lookback
     )
-    joined = probe.join(rhs, cond, "left").drop(_RIGHT_KEY)
+    # With a lower time bound the earliest right time no longer tells whether a row has a match.
+    spread = lookback is None and not (probe.isStreaming or rhs.isStreaming)
+    hot = hot_keys.frequent_values(rhs, _RIGHT_KEY, hot_keys.HOT_ROWS) if spread else []
+    if hot:
+        joined = hot_keys.spread_left_join(
+            probe, rhs, hot, left_key=_LEFT_KEY, right_key=_RIGHT_KEY, left_ts=left_ts, right_ts=right_ts,
+            tolerance=tolerance, part_rows=hot_keys.HOT_ROWS,
+        )
+    else:
+        joined = probe.join(rhs, cond, "left")
+    joined = joined.drop(_RIGHT_KEY)
     if right_ts in columns:
         joined = joined.withColumnRenamed(right_ts, columns[right_ts])
     return joined

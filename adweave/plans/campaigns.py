@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adweave.functions.scalar import rounded_ratio
+from adweave.functions.scalar import rounded_ratio, within_tolerance
 from adweave.operators.cleaning import impute_price, price_fill_value
 from adweave.operators.ranges import range_sums
 
 CREDIT_LOOKBACK = "7 days"
+CUBE_COLUMNS = ("day", "ad_campaign_id", "ad_format")
 
 
 def multi_touch_credit(
@@ -109,3 +112,84 @@ def campaign_click_through(impressions: DataFrame, clicks: DataFrame) -> DataFra
         F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"),
     )
     return df.withColumn("click_through_rate", rounded_ratio(F.col("clicked_auctions"), F.col("shown_auctions")))
+
+
+def exposure_frequency(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Click rate of a campaign's first, second, third, ... showing to a user.
+
+    A showing is an auction, at the time of its earliest impression; rows without a
+    user, campaign, auction or time are left out. Showings are numbered within each
+    hour and then moved on by those of earlier hours, so a user with very many of
+    them is not numbered in one task.
+    """
+    viewer, hour = ["user_id", "ad_campaign_id"], F.date_trunc("hour", "shown_at")
+    shown = (
+        impressions.select(*viewer, "bid_req_id", "timestamp").dropna()
+        .groupBy(*viewer, "bid_req_id").agg(F.min("timestamp").alias("shown_at"))
+        .withColumn("hour", hour)
+    )
+    earlier = Window.partitionBy(*viewer).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        shown.groupBy(*viewer, "hour").agg(F.count("*").alias("in_hour"))
+        .select(*viewer, "hour", F.coalesce(F.sum("in_hour").over(earlier), F.lit(0)).alias("before"))
+    )
+    in_hour = F.row_number().over(Window.partitionBy(*viewer, "hour").orderBy("shown_at", "bid_req_id"))
+    numbered = (
+        shown.withColumn("in_hour", in_hour).join(before, [*viewer, "hour"])
+        .select("ad_campaign_id", "bid_req_id", (F.col("before") + F.col("in_hour")).alias("exposure"))
+    )
+    clicked = clicks.select("bid_req_id").dropna().distinct().withColumn("clicked", F.lit(1))
+    counts = numbered.join(clicked, "bid_req_id", "left").groupBy("ad_campaign_id", "exposure").agg(
+        F.count("*").alias("users"), F.count("clicked").alias("clicked")
+    )
+    return counts.withColumn("click_rate", rounded_ratio(F.col("clicked"), F.col("users")))
+
+
+def performance_cube(
+    impressions: DataFrame,
+    clicks: DataFrame,
+    conversions: DataFrame,
+    bids: DataFrame,
+    tolerance: str | dt.timedelta = "2 minutes",
+) -> DataFrame:
+    """Reach, auctions, clicks, conversions and spend at every level of day, campaign and ad format.
+
+    ``level`` names the columns a row is grouped by; the others are NULL. Users and
+    auctions count once in each group. An auction is converted in a group if one of the
+    group's impressions has a conversion no more than ``tolerance`` later, which its
+    latest impression and the first conversion decide. What is known of an auction is
+    joined once, before the levels are formed.
+    """
+    rows = impressions.withColumn("day", F.to_date("timestamp"))
+    sets = [list(s) for n in range(len(CUBE_COLUMNS) + 1) for s in combinations(CUBE_COLUMNS, n)]
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in CUBE_COLUMNS]).alias("level")
+    keys = ["level", *CUBE_COLUMNS]
+
+    def at_each_level(df: DataFrame, once: str, *measures) -> DataFrame:
+        """One row for each level, group and value of ``once``."""
+        return df.groupingSets([[*s, once] for s in sets], *CUBE_COLUMNS, once).agg(level, *measures)
+
+    reach = at_each_level(rows.select(*CUBE_COLUMNS, "user_id").distinct(), "user_id").groupBy(*keys).agg(
+        F.count("user_id").alias("users")
+    )
+    sold = conversions.where("conversion_type IS NOT NULL AND bid_req_id IS NOT NULL")
+    auctions = (
+        rows.groupBy(*CUBE_COLUMNS, "bid_req_id").agg(F.max("timestamp").alias("shown_at"))
+        .join(clicks.select("bid_req_id").dropna().distinct().withColumn("clicked", F.lit(True)), "bid_req_id", "left")
+        .join(sold.groupBy("bid_req_id").agg(F.min("event_timestamp").alias("sold_at")), "bid_req_id", "left")
+        .join(auction_prices(bids).select("bid_req_id", "bid_price"), "bid_req_id", "left")
+        .withColumn("converted", within_tolerance(F.col("shown_at"), F.col("sold_at"), tolerance))
+    )
+    facts = [F.max(c).alias(c) for c in ("clicked", "converted", "bid_price")]
+    results = at_each_level(auctions, "bid_req_id", *facts).groupBy(*keys).agg(
+        F.count("bid_req_id").alias("auctions"),
+        F.count_if("clicked").alias("clicked"),
+        F.count_if("converted").alias("converted"),
+        F.sum("bid_price").alias("spend"),
+    )
+    # Both have the same groups; adding them up joins them, NULL keys included.
+    measures = ["users", "auctions", "clicked", "converted", "spend"]
+    return (
+        reach.unionByName(results, allowMissingColumns=True).groupBy(*keys)
+        .agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures])
+    )
