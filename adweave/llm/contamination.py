@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adweave.llm.exact_ids import map_documents
 from adweave.llm.textblock import TextBlock, blocks, windows
 
 SEED_WORDS = 4
@@ -172,7 +173,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                             }
                         )
 
-        found = found.unionByName(docs.select("doc_id", "text").mapInPandas(search, schema))
+        found = found.unionByName(map_documents(docs.select("doc_id", "text"), search, schema))
     best = F.max(F.struct("score", "end_word"))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 

@@ -9,11 +9,14 @@ rule, since notices are often interrupted by names and dates.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from adweave.llm.exact_ids import map_documents
+
 MAX_BETWEEN = 3
 PASSAGE_WORDS = 14
 
@@ -117,8 +120,61 @@ for _terms, _name in _CREATIVE_COMMONS.items():
         SENTENCES[_id] = f"This work is licensed under {_article} Creative Commons {_name} 4.0 International License"
         RULES.append((_id, f"CC-{_terms}-4.0", [_id]))
 
+# Texts that are known by their first sentence.
+for _id, _licence, _text in (
+    ("unlicense-text", "Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("zlib-grant", "Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions"),
+):
+    SENTENCES[_id] = _text
+    RULES.append((_id, _licence, [_id]))
+
+# The names that short notices and headings use.
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"],
+    "BSL-1.0": ["Boost Software License 1.0"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
+    **{
+        f"{licence}-only": [f"{name} v{float(version)}", f"{name} v{version}", f"{name}, version {version}"]
+        for licence, name, version, _ in _GNU
+    },
+}
+_SUBJECTS = ("", "This project is ", "This software is ", "This code is ", "This work is ")
+_VERBS = ("licensed under the", "released under the", "distributed under the")
+# A short notice may go on like this.
+_POINTER = re.compile(r" see the licen[cs]e")
+
+
+def _add_short_forms() -> None:
+    """Headings, one-line notices and SPDX tags; wordings that are known already keep their rules."""
+    known = {normalised(text) for text in SENTENCES.values()}
+    texts = [rule for rule in RULES if rule[0] in ("mit-text", "bsd-2-clause", "bsd-3-clause", "isc-text", "isc-old-text", "unlicense-text")]
+
+    def add(sentence: str, licence: str, text: str) -> None:
+        if normalised(text) not in known:
+            known.add(normalised(text))
+            SENTENCES[sentence] = text
+            RULES.append((sentence, licence, [sentence]))
+
+    for licence in sorted({licence for _, licence, _ in RULES if not licence.startswith("LicenseRef")}):
+        add(f"{licence.lower()}-tag", licence, f"SPDX-License-Identifier: {licence}")
+    for licence, names in NAMES.items():
+        for n, name in enumerate(names):
+            heading = f"{licence.lower()}-heading-{n}"
+            add(heading, licence, name)
+            # A heading above the text belongs to the text.
+            RULES.extend((f"{rule}-headed-{n}", licence, [heading, *wanted]) for rule, of, wanted in texts if of == licence)
+            for k, notice in enumerate(s + v + " " + name for s in _SUBJECTS for v in _VERBS):
+                add(f"{licence.lower()}-short-{n}-{k}", licence, notice)
+
+
 # Every known sentence holds one of these, so texts with none are passed over.
-ANCHORS = ("licen", "permission", "warrant", "redistribut", "rights", "acknowledg")
+ANCHORS = ("licen", "permission", "warrant", "redistribut", "rights", "acknowledg", "unencumbered")
 
 # The stop of "v. 2.0" ends no sentence.
 _STOP = re.compile(r"(?<![^A-Za-z]v)[.!?](?=\s|$)")
@@ -131,23 +187,29 @@ def normalised(sentence: str) -> str:
     return _SIGNS.sub(" ", sentence.lower().replace("https:", "http:")).strip()
 
 
+_add_short_forms()
 _KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
+_PASSAGES = {text: name for text, name in _KNOWN.items() if text.count(" ") + 1 >= PASSAGE_WORDS}
+_SHORT = {text: name for text, name in _KNOWN.items() if text not in _PASSAGES}
+_LONGEST = max(map(len, _SHORT))
 
 
 def _wordings(joined: str, begins: dict[int, int], ends: set[int]) -> list[tuple[int, str]]:
     """Place and identifier of the known wordings in a normalised sentence, less those inside a longer one."""
     spans = []
-    for words, name in _KNOWN.items():
+    for words, name in _PASSAGES.items():
         at = joined.find(words)
         while at >= 0:
             end = at + len(words)
-            if words.count(" ") + 1 >= PASSAGE_WORDS:
-                whole = (at == 0 or joined[at - 1] == " ") and joined[end : end + 1] in ("", " ")
-            else:
-                whole = at in begins and end in ends
-            if whole and not _LATER.match(joined, end):
+            if (at == 0 or joined[at - 1] == " ") and joined[end : end + 1] in ("", " "):
                 spans.append((at, end, name))
             at = joined.find(words, at + 1)
+    stops = sorted(ends)
+    for at in begins:
+        for end in stops[bisect_right(stops, at) : bisect_right(stops, at + _LONGEST)]:
+            if joined[at:end] in _SHORT:
+                spans.append((at, end, _SHORT[joined[at:end]]))
+    spans = [span for span in spans if not _LATER.match(joined, span[1])]
     return sorted(
         (at, name)
         for at, end, name in spans
@@ -176,7 +238,7 @@ def sentence_ids(text: str) -> list[tuple[int, int, str]]:
                     begins[len(joined)] = offset
                     joined += words
                 offset += len(line) + 1
-            ends = {at - 1 for at in begins} | {len(joined)}
+            ends = {at - 1 for at in begins} | {len(joined)} | {m.start() for m in _POINTER.finditer(joined)}
             for at, name in _wordings(joined, begins, ends):
                 found.append((number, begins[max(b for b in begins if b <= at)], name))
         start = stop + 1
@@ -226,4 +288,4 @@ def licence_scan(docs: DataFrame) -> DataFrame:
                 yield out.assign(doc_id=batch["doc_id"].iloc[ids].to_numpy())
 
     schema = "doc_id long, licence string, rule string, position long, sentences array<string>"
-    return docs.select("doc_id", "text").mapInPandas(scan, schema)
+    return map_documents(docs.select("doc_id", "text"), scan, schema)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.llm.components import connected_components
+from adweave.llm.exact_ids import map_documents
 from adweave.llm.textblock import BLOCK_BYTES, TextBlock, blocks, release_memory, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -165,7 +166,7 @@ def near_duplicate_classes(docs: DataFrame, rounds: int = 2) -> DataFrame:
     Repeated rows stay repeated and share a class.
     """
     plain = docs.select("doc_id", "text")
-    signed = plain.mapInPandas(_signed, "doc_id long, bag string, bands array<long>").checkpoint()
+    signed = map_documents(plain, _signed, "doc_id long, bag string, bands array<long>").checkpoint()
     bags = (
         signed.where("bag IS NOT NULL")
         .groupBy("bag")

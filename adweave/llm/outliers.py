@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adweave.llm.exact_ids import map_documents
 from adweave.llm.textblock import WHITE_SPACE, TextBlock, blocks, windows
 
 MIN_WORDS = 10
@@ -181,8 +182,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     languages and sources form a group like any other, repeated rows stay.
     """
     keys = "doc_id long, lang string, source string, "
-    counted = docs.select("doc_id", "text", "lang", "source").mapInPandas(
-        _counted, keys + ", ".join(f"{c} long" for c in COUNTS)
+    counted = map_documents(
+        docs.select("doc_id", "text", "lang", "source"), _counted, keys + ", ".join(f"{c} long" for c in COUNTS)
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed).checkpoint()

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adweave.llm.exact_ids import map_documents, whole_numbers
 from adweave.llm.textblock import blocks
 from adweave.llm.tokens import WordTokenizer
 
@@ -146,7 +147,7 @@ def packed_matrices(
         tokenizer = WordTokenizer.shared(tokenizer_path)
         waiting, size = [], 0
         for batch in batches:
-            ids = batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None)
+            ids = pd.Series([None if i is None else int(i) for i in batch["doc_id"]], dtype=object)
             for piece in _pieces(batch.assign(doc_id=ids), tokenizer, end_id, length):
                 waiting.append(piece)
                 size += len(piece[3])
@@ -156,7 +157,7 @@ def packed_matrices(
         yield from _matrix_rows(waiting, length, pad_id)
 
     schema = "doc_ids array<long>, doc_starts array<long>, ids binary, segment_bounds array<int>, positions binary"
-    packed = docs.select("doc_id", "text").mapInPandas(pack, schema)
+    packed = map_documents(docs.select("doc_id", "text"), pack, schema)
     return packed.select(F.monotonically_increasing_id().alias("row_id"), "*")
 
 
@@ -182,7 +183,7 @@ def token_pieces(
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     names = [part.split()[0] for part in schema.split(", ")]
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return map_documents(docs.select("doc_id", "text"), cut, schema)
 
 
 def sum_of_squares_places(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -230,13 +231,14 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int
     shards = max(1, round(pieces.count() / SHARD_PIECES))
 
     def place(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["doc_id", "piece"], kind="stable")
+        shard = shard.assign(doc_id=whole_numbers(shard["doc_id"])).sort_values(["doc_id", "piece"], kind="stable")
         row, offset = sum_of_squares_places(shard["length"].to_numpy(), length)
         return shard.assign(sequence_id=(shard["shard"].to_numpy() << 32) + row, offset=offset).drop(columns="shard")
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     shard = F.pmod(F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()), F.lit(shards))
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInPandas(place, schema)
+    dealt = pieces.withColumn("shard", shard).withColumn("doc_id", F.col("doc_id").cast("string"))
+    return dealt.groupBy("shard").applyInPandas(place, schema)
 
 
 def sequence_ids(placed: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adweave.llm.exact_ids import map_documents
 from adweave.llm.runindex import RunLengthIndex
 from adweave.llm.textblock import TextBlock, blocks
 from adweave.session import new_work_dir
@@ -284,7 +285,7 @@ def removed_repeats(docs: DataFrame) -> DataFrame:
             yield out
 
     marked = _by_id(docs).join(_marks(docs), "doc_id", "left").select("doc_id", "text", "repeat_marks.*")
-    return marked.mapInPandas(measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return map_documents(marked, measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

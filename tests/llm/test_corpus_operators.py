@@ -8,6 +8,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -166,6 +168,28 @@ def test_quality(spark, docs, empty):
     assert quality_verdicts(empty).count() == 0
 
 
+def counted_by_hand(text: str | None) -> tuple[int, ...]:
+    """Words, their characters, symbols, repeated lines and words in repeated windows, counted one by one."""
+    text = text or ""
+    found = re.findall("[^\x20\x09-\x0d]+", text)
+    lines = [line for line in text.split("\n") if re.search("[^\x20\x09-\x0d]", line)]
+    windows = [tuple(found[i : i + 5]) for i in range(len(found) - 4)]
+    often = Counter(windows)
+    covered = {i + k for i, window in enumerate(windows) if often[window] > 1 for k in range(5)}
+    return len(found), sum(map(len, found)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
+
+
+def test_quality_counts_equal_a_plain_count(spark):
+    draw = random.Random(3)
+    signs = ["a", "b", "cd", "é", "😀", "#", "<x>", "\u00a0", "\u2003", " ", " ", " ", "\n", "\n", "\t", "\r", "\x0b"]
+    texts = ["".join(draw.choices(signs, k=draw.choice([0, 3, 40, 400]))) for _ in range(150)] + [None, "\n\n", "a b\na b\n" * 50]
+    table = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    for row in quality_verdicts(table).collect():
+        want = counted_by_hand(texts[row.doc_id])
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == want
+        assert row.base_failed == (want[0] < 10 or 100 * want[4] > 20 * want[0])
+
+
 def test_quality_judges_small_sources_by_all_documents_of_their_language(spark):
     shout = " ".join(w.upper() + "!!" for w in words(150))
     plain = lambda: " ".join(words(RANDOM.randint(60, 200))) + "."
@@ -184,6 +208,13 @@ def test_packing_round_trip(docs, empty):
     before = placed.groupby("sequence_id")["length"].cumsum() - placed["length"]
     assert (before == placed["offset"]).all() and placed.groupby("sequence_id")["length"].sum().max() <= 4096
     assert placed["length"].sum() == sum(len(ids) * n for (_, ids), n in want.items())
+    pieces = Counter(
+        (doc, piece, at, len(ids[at : at + 4096]), zlib.crc32(np.array(ids[at : at + 4096], "<u4").tobytes()))
+        for (doc, ids), times in want.items() for _ in range(times) for piece, at in enumerate(range(0, len(ids), 4096))
+    )
+    columns = ["piece", "start", "length", "ids_crc32"]
+    ids = [None if i != i or i is None else int(i) for i in placed["doc_id"]]
+    assert Counter(zip(ids, *(placed[c].tolist() for c in columns))) == pieces
     parts: dict = {}
     for row in packed_matrices(docs, tokenizer_path(), 1).collect():
         ids, positions = np.frombuffer(row.ids, "<u4"), np.frombuffer(row.positions, "<u4")
@@ -256,6 +287,24 @@ def test_toxicity_keeps_large_ids_beside_missing_ones(spark):
     assert {r.doc_id for r in toxicity_scores(table, fit_toxicity(examples)).collect()} == {2**60 + 1, None, 2**60 + 3}
 
 
+def test_ids_stay_exact_beside_missing_ones(spark):
+    """Every operator hands back ids above 2^53 when another row of the batch has none."""
+    notice = "Licensed under the MIT License.\n" + " ".join(f"word{i}" for i in range(40))
+    table = spark.createDataFrame(
+        [(2**60 + 1, notice, "en", "web"), (None, "other words here", None, None), (2**60 + 3, notice + " end", "en", "web")],
+        "doc_id long, text string, lang string, source string",
+    ).coalesce(1)
+    item = spark.createDataFrame([(7, " ".join(f"word{i}" for i in range(20)))], "item_id long, text string")
+    want = {2**60 + 1, None, 2**60 + 3}
+    assert {r.doc_id for r in near_duplicate_classes(table).collect()} == want
+    assert {r.doc_id for r in quality_verdicts(table).collect()} == want
+    assert {r.doc_id for r in removed_repeats(table).collect()} == want
+    assert {r.doc_id for r in packed_pieces(table, tokenizer_path(), 1).collect()} == want
+    assert {i for r in packed_matrices(table, tokenizer_path(), 1).collect() for i in r.doc_ids} == want
+    assert {r.doc_id for r in licence_scan(table).collect()} == want - {None}
+    assert {r.doc_id for r in contaminated_documents(table, item).collect()} == want - {None}
+
+
 def test_held_out_toxic_documents_are_found(spark):
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.skip("TEST_DATA_DIR is not set")
@@ -272,6 +321,8 @@ def test_licences(docs, empty, spark):
     assert [m[:2] for m in licence_matches(header)] == [("gpl3-header", "GPL-3.0-or-later")]
     assert [m[0] for m in licence_matches("Released under the\nMIT License.\nText.")] == ["mit-notice"]
     assert licence_matches("A licence to print money.") == []
+    assert licence_matches("Released under the GNU General Public License v3.0\nor any later version") == []
+    assert licence_matches("We compared the MIT License with others.") == []
     assert licence_scan(docs).count() == licence_scan(empty).count() == 0
 
 
@@ -339,6 +390,14 @@ KERNEL = """ * This program is free software; you can redistribute it and/or mod
         (GNU.format("Affero General", "3"), "AGPL-3.0-or-later"),
         (KERNEL, "GPL-2.0-only"),
         ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("# SPDX-License-Identifier: MIT", "MIT"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"),
+        ("MIT License", "MIT"),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+        ("Licensed under the Apache License 2.0.", "Apache-2.0"),
+        ("Released under the GNU General Public License v3.0", "GPL-3.0-only"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("BSD 2-Clause License\n\n" + BSD, "BSD-2-Clause"),
     ],
 )
 def test_published_notices_are_recognised(notice, licence):
