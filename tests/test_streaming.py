@@ -244,3 +244,25 @@ def test_unfinished_fill_value_is_taken_again(spark, scratch_dir):
     stream = spark.readStream.schema(BID_REQUEST_SCHEMA).parquet(landed)
     first = snapshot_fill_value(stream, f"{scratch_dir}/imputation")
     assert first is not None and snapshot_fill_value(stream, f"{scratch_dir}/imputation") == first
+
+
+def test_finished_triggers_leave_no_history(spark, scratch_dir):
+    landed, checkpoint = f"{scratch_dir}/landed", f"{scratch_dir}/ck"
+    for i in range(6):
+        spark.range(i, i + 1).write.mode("append").parquet(landed)
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(landed)
+    stream_write_append(stream, f"{scratch_dir}/out", checkpoint, trigger=ONCE).awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 6
+    kept = [int(name) for name in os.listdir(f"{checkpoint}/offsets") if name.isdigit()]
+    assert max(kept) >= 5 and len(kept) <= 3
+
+
+def test_small_partition_values_get_one_file(spark, scratch_dir):
+    landed, out = f"{scratch_dir}/landed", f"{scratch_dir}/out"
+    rows = spark.range(60).withColumn("site", F.col("id") % 3)
+    rows.write.parquet(landed)
+    stream = spark.readStream.schema(rows.schema).parquet(landed)
+    stream_write_append(stream, out, f"{scratch_dir}/ck", "site", trigger=ONCE, files_per_value=1).awaitTermination()
+    written = spark.read.parquet(out)
+    assert written.count() == 60
+    assert written.select(F.input_file_name()).distinct().count() == 3
