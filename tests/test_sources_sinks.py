@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from adweave.plans import reports
 from adweave.plans.batch_job import ReportPaths, run_batch_reports
 from adweave.schemas import BID_REQUEST_SCHEMA, CONVERSION_SCHEMA, IMPRESSION_SCHEMA
 from adweave.sinks.writers import stream_folder, write_partitioned, write_table
-from adweave.sources.feeds import ingest_feeds, read_feed_tables, scan_csv, scan_json
+from adweave.sources.feeds import Feeds, ingest_feeds, read_feed_tables, scan_csv, scan_json
 from tests import frames
 
 
@@ -151,6 +152,27 @@ def test_batch_job_writes_query_results_and_reruns_cleanly(spark, scratch_dir):
     assert leftovers == []
 
 
+def _shuffle_files(spark) -> set[str]:
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = disk.getAllFiles()
+    names = {files.apply(i).getName() for i in range(files.size())}
+    return {name for name in names if name.startswith("shuffle_")}
+
+
+def test_batch_job_leaves_no_shuffle_files(spark, scratch_dir):
+    imps, convs, bids, outputs = _batch_inputs(spark, scratch_dir)
+    before = _shuffle_files(spark)
+    run_batch_reports(
+        spark, Feeds(imps, convs, bids), outputs, checkpoint_root=f"{scratch_dir}/ck", write_mode="overwrite"
+    )
+    for _ in range(20):  # they are removed in the background
+        left = _shuffle_files(spark) - before
+        if not left:
+            break
+        time.sleep(0.5)
+    assert not left
+
+
 def test_overwrite_is_refused_beside_streamed_rows(spark, sf001, scratch_dir):
     names = ("avg_spent", "user", "funnel", "campaign_ctr", "website_conversion_rate", "user_performance")
     outputs = ReportPaths(**{name: f"{scratch_dir}/{name}" for name in names})

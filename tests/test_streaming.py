@@ -257,6 +257,19 @@ def test_finished_triggers_leave_no_history(spark, scratch_dir):
     assert max(kept) >= 5 and len(kept) <= 3
 
 
+def test_counts_go_on_from_the_last_trigger_alone(spark, scratch_dir):
+    landed, out, checkpoint = f"{scratch_dir}/landed", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    for files in (6, 2):
+        for _ in range(files):
+            spark.range(10).write.mode("append").parquet(landed)
+        stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(landed)
+        stream_write_complete(stream.groupBy("id").count(), out, checkpoint, trigger=ONCE).awaitTermination()
+        kept = [name for name in os.listdir(f"{checkpoint}/offsets") if name.isdigit()]
+        assert len(kept) <= 2
+    landed_rows = spark.read.parquet(landed).groupBy("id").count()
+    assert sorted(spark.read.parquet(out).collect()) == sorted(landed_rows.collect())
+
+
 def test_small_partition_values_get_one_file(spark, scratch_dir):
     landed, out = f"{scratch_dir}/landed", f"{scratch_dir}/out"
     rows = spark.range(60).withColumn("site", F.col("id") % 3)
