@@ -17,7 +17,15 @@ from adweave.plans.batch_job import ReportPaths
 from adweave.plans.report_job import run_report_job
 from adweave.schemas import BID_REQUEST_SCHEMA, CONVERSION_SCHEMA, IMPRESSION_SCHEMA
 from adweave.session import scoped_conf
-from adweave.sinks.writers import stream_folder, stream_write_append, stream_write_complete, write_partitioned
+from adweave.sinks.writers import (
+    FILE_MANAGER_KEY,
+    PLAIN_FILE_MANAGER,
+    stream_folder,
+    stream_settings,
+    stream_write_append,
+    stream_write_complete,
+    write_partitioned,
+)
 from adweave.sources.feeds import Feeds, stream_parquet
 from adweave.streaming.enrich import stream_clean_bids, stream_enrich_impressions
 from adweave.streaming.imputation import snapshot_fill_value
@@ -279,3 +287,10 @@ def test_small_partition_values_get_one_file(spark, scratch_dir):
     written = spark.read.parquet(out)
     assert written.count() == 60
     assert written.select(F.input_file_name()).distinct().count() == 3
+
+
+def test_checkpoints_on_local_files_are_written_without_system_commands(spark, scratch_dir):
+    assert stream_settings(spark, f"{scratch_dir}/c")[FILE_MANAGER_KEY] == PLAIN_FILE_MANAGER
+    assert FILE_MANAGER_KEY not in stream_settings(spark, "hdfs://127.0.0.1:9/c")
+    with scoped_conf(spark, {FILE_MANAGER_KEY: "chosen.by.the.Session"}):
+        assert FILE_MANAGER_KEY not in stream_settings(spark, f"{scratch_dir}/c")
