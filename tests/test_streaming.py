@@ -31,7 +31,7 @@ from adweave.streaming.enrich import stream_clean_bids, stream_enrich_impression
 from adweave.streaming.imputation import snapshot_fill_value
 from adweave.streaming.lateness import LateRowCounter
 from adweave.sources.reports import read_report
-from adweave.streaming.pipeline import await_all
+from adweave.streaming.pipeline import FILES_PER_VALUE_OF, await_all
 from adweave.streaming.quality import stream_validation_report
 from tests import frames
 from tests.frames import ts
@@ -294,3 +294,14 @@ def test_checkpoints_on_local_files_are_written_without_system_commands(spark, s
     assert FILE_MANAGER_KEY not in stream_settings(spark, "hdfs://127.0.0.1:9/c")
     with scoped_conf(spark, {FILE_MANAGER_KEY: "chosen.by.the.Session"}):
         assert FILE_MANAGER_KEY not in stream_settings(spark, f"{scratch_dir}/c")
+
+
+def test_profiles_take_few_files_per_age(spark, scratch_dir):
+    rows = spark.range(200).select(F.lit(30).alias("user_age"), F.col("id").cast("string").alias("user_id"))
+    rows.coalesce(1).write.parquet(f"{scratch_dir}/in")
+    stream = stream_parquet(spark, f"{scratch_dir}/in", rows.schema)
+    stream_write_append(
+        stream, f"{scratch_dir}/out", f"{scratch_dir}/c", "user_age", trigger=ONCE, files_per_value=FILES_PER_VALUE_OF["user"]
+    ).awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 200
+    assert len([f for f in os.listdir(f"{scratch_dir}/out/user_age=30") if f.startswith("part-")]) <= 2
