@@ -27,6 +27,7 @@ from adweave.llm.packing import best_fit_decreasing, packed_matrices, packed_pie
 from adweave.llm.queries import document_toxicity, tokenizer_path
 from adweave.llm.repeats import removed_repeats, without_repeats
 from adweave.llm.runindex import RunLengthIndex
+from adweave.llm.tokens import WordTokenizer
 from adweave.llm.toxicity import BlockMaxIndex, fit_toxicity, toxicity_scores, without_toxic
 
 SCHEMA = "doc_id long, text string, lang string, source string, class_id string"
@@ -228,6 +229,26 @@ def test_packing_round_trip(docs, empty):
     assert packed_pieces(empty, tokenizer_path(), 1).count() == packed_matrices(empty, tokenizer_path(), 1).count() == 0
 
 
+def test_word_ids_equal_those_of_whole_texts():
+    # Random strings of letters, digits and signs, made up for this test.
+    rng = random.Random(5)
+    signs = [*"aBs10é×İß \n'!\"#$%&()*+,-./:;<=>?@[]^_`{|}~…", "e\u0301", "'s", "cat", "&&&", "क़"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(40))) for _ in range(4000)]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    for some in (texts, [t for t in texts if "İ" not in t and "<|" not in t]):
+        ids, ends = WordTokenizer(tokenizer_path()).encode([t.encode() for t in some], 1)
+        found = [part.tolist() for part in np.split(ids, ends)[:-1]]
+        assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in some]
+
+
+def test_signs_beside_a_word_do_not_make_it_new():
+    tokenizer = WordTokenizer(tokenizer_path())
+    tokenizer.encode([b"cat cat&&& cat*** $$$cat cat, (cat)"], 1)
+    known = len(tokenizer._place)
+    tokenizer.encode([b"cat$$$ &&&cat ***cat"], 1)
+    assert len(tokenizer._place) == known
+
+
 def test_best_fit_takes_the_tightest_row():
     sizes = [RANDOM.randint(1, 50) for _ in range(400)]
     free: list[int] = []
